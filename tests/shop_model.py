@@ -579,3 +579,29 @@ def round_half_up(x: Decimal, places: int) -> Decimal:
 
 def isclose(a, b) -> bool:
     return math.isclose(float(a), float(b), abs_tol=1e-9)
+
+
+def settle_webhooks(api, payments, cart, products, secret="test-webhook-secret-0000"):
+    """Settlements in logged_at, request_id order; settling empties the payer's cart."""
+    classes = webhooks(api, payments, secret)
+    first = payments.sort_values("id").drop_duplicates("reference")
+    first = {r.reference: r for r in first.itertuples() if nn(r.reference) is not None}
+    totals = cart_totals(cart, products)
+    log = api.drop_duplicates("request_id").sort_values(["logged_at", "request_id"])
+    settled_refs, emptied = set(), set()
+    out = {}
+    for r in log.itertuples():
+        if classes.get(r.request_id, (None, None))[1] != "settle":
+            continue
+        ref = classes[r.request_id][0]
+        pay = first[ref]
+        if ref in settled_refs or pay.user_id in emptied or pay.user_id not in totals:
+            continue
+        sub = totals[pay.user_id]
+        total = sub + shipping(sub)
+        channel = (parse_object(r.body).get("data") or {}).get("channel")
+        out[ref] = (int(pay.id), int(pay.user_id), sub, shipping(sub), total, Decimal(str(pay.amount)),
+                    Decimal(str(pay.amount)) != total, as_text(channel) or "card")
+        settled_refs.add(ref)
+        emptied.add(pay.user_id)
+    return out
