@@ -107,8 +107,8 @@ def search_condition(term: str | None) -> Column:
     if term is None or term == "":
         return F.lit(True)
     pattern = F.concat(F.lit("%"), F.lower(F.lit(like_escape_term(term))), F.lit("%"))
-    name_hit = F.lower(F.coalesce("name", F.lit(""))).like(pattern)
-    desc_hit = F.lower(F.coalesce("description", F.lit(""))).like(pattern)
+    name_hit = F.like(F.lower(F.coalesce("name", F.lit(""))), pattern)
+    desc_hit = F.like(F.lower(F.coalesce("description", F.lit(""))), pattern)
     return name_hit | desc_hit
 
 
