@@ -49,9 +49,12 @@ def request_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: in
 
 def _write_batch(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = classify(batch).select(*COMMAND_COLUMNS, "body")
-        batches.write_batch(rows.filter(F.col("body_ok")), out_dir, "commands", batch_id)
-        batches.write_batch(rows.filter(~F.col("body_ok")), out_dir, "quarantine", batch_id)
+        rows = classify(batch).select(*COMMAND_COLUMNS, "body").persist()
+        try:
+            batches.write_batch(rows.filter(F.col("body_ok")), out_dir, "commands", batch_id)
+            batches.write_batch(rows.filter(~F.col("body_ok")), out_dir, "quarantine", batch_id)
+        finally:
+            rows.unpersist()
     return handle
 
 

@@ -15,8 +15,9 @@ Each micro-batch of distinct requests is handled in ``foreachBatch``:
    paid, the payment's address), their lines with stock taken only where the remaining stock
    covers the whole line, payment updates, 'processing' history rows and emptied carts.
 
-Order ids continue after the stored orders in settlement order, and stock taken by earlier
-batches is subtracted before allocating, so batches compose exactly like one long run.
+Order ids continue above the stored orders (stored id maximum plus the settling request's
+id), and stock taken by earlier batches is subtracted before allocating, so batches compose
+exactly like one long run.
 """
 
 from __future__ import annotations
@@ -28,10 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.money import line_amount
-from shoplens.functions.ranking import assign_ids
 from shoplens.operators.baskets import priced_lines, with_shipping
 from shoplens.operators.folds import allocate_stock
-from shoplens.operators.payments import TEST_WEBHOOK_SECRET, classify_webhooks
+from shoplens.operators.payments import TEST_WEBHOOK_SECRET, classify_webhooks, first_payment_by_reference
 from shoplens.streaming import batches
 from shoplens.streaming.request_ingest import request_stream
 
@@ -53,27 +53,37 @@ SETTLEMENT_COLUMNS = (
 )
 
 
+def static_inputs(payments: DataFrame, cart: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """Inputs that do not change while the stream runs, computed once and checkpointed."""
+    lines = priced_lines(cart.select(F.col("id").alias("cart_id"), "user_id", "product_id", "quantity"), products)
+    return {
+        "lookup": first_payment_by_reference(payments).checkpoint(),
+        "lines": lines.checkpoint(),
+    }
+
+
 def settle_batch(
     batch: DataFrame, batch_id: int, payments: DataFrame, orders: DataFrame, cart: DataFrame,
-    products: DataFrame, out_dir: str, secret: str = TEST_WEBHOOK_SECRET,
+    products: DataFrame, out_dir: str, secret: str = TEST_WEBHOOK_SECRET, static: dict[str, DataFrame] | None = None,
 ) -> None:
     spark = batch.sparkSession
+    static = static or static_inputs(payments, cart, products)
     prior = batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA, before=batch_id)
-    hooks = classify_webhooks(batch, payments, secret).filter(F.col("outcome") == "settle").select(
+    hooks = classify_webhooks(batch, payments, secret, static["lookup"]).filter(F.col("outcome") == "settle").select(
         "request_id", "reference", "logged_at", "requested_at", "channel",
         F.col("pay.id").alias("payment_id"), F.col("pay.user_id").alias("user_id"), F.col("pay.amount").alias("paid_amount"),
     )
     hooks = hooks.join(prior.select("reference"), "reference", "left_anti").join(prior.select("user_id"), "user_id", "left_anti")
-    lines = priced_lines(cart.select(F.col("id").alias("cart_id"), "user_id", "product_id", "quantity"), products)
+    lines = static["lines"]
     totals = with_shipping(lines.groupBy("user_id").agg(F.sum("line_subtotal").alias("subtotal")))
     ready = hooks.join(totals, "user_id", "inner")
     first = ready.groupBy("user_id").agg(
         F.min_by(F.struct(*[c for c in ready.columns if c != "user_id"]), F.struct("logged_at", "request_id")).alias("s")
     ).select("user_id", "s.*")
-    base = orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__base")).crossJoin(
-        prior.agg(F.count(F.lit(1)).alias("__done"))
-    ).select((F.col("__base") + F.col("__done")).alias("__start"))
-    numbered = assign_ids(first.crossJoin(base), [F.asc("logged_at"), F.asc("request_id")], F.col("__start"), name="order_id")
+    # Ids are not dense: a settled order takes the highest stored order id plus the settling
+    # request's id, unique and increasing with request order, with no ranking job per batch.
+    base = orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__base"))
+    numbered = first.crossJoin(base).withColumn("order_id", F.col("__base") + F.col("request_id"))
     settled = numbered.select(
         "reference", "payment_id", "user_id",
         F.col("subtotal").cast("decimal(12,2)").alias("subtotal"), F.col("shipping").cast("decimal(12,2)").alias("shipping"),
@@ -125,9 +135,15 @@ def run_settlement(
 ) -> None:
     """Settle every webhook available now, in micro-batches, then stop."""
     payments, orders, cart, products = (tables[k] for k in ("payments", "shop_orders", "cart", "products"))
+    static = static_inputs(payments, cart, products)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        settle_batch(batch, batch_id, payments, orders, cart, products, out_dir, secret)
+        # The micro-batch feeds several outputs; keep it in memory for the batch's duration.
+        batch.persist()
+        try:
+            settle_batch(batch, batch_id, payments, orders, cart, products, out_dir, secret, static)
+        finally:
+            batch.unpersist()
 
     stream = request_stream(spark, feed_dir, max_files_per_trigger).filter(
         (F.col("http_method") == "POST") & (F.col("path") == "/api/checkout/webhook")
