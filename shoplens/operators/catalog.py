@@ -18,8 +18,12 @@ from shoplens.functions.text import like_escape_term
 
 
 def is_active_product(is_active: Column) -> Column:
-    """Active means exactly 'active': case and spaces matter, NULL is not active."""
-    return F.coalesce(is_active == F.lit("active"), F.lit(False))
+    """Active means exactly 'active': case and spaces matter, NULL is not active.
+
+    Plain equality (NULL for a NULL flag) is used so the filter reaches the Parquet scan;
+    a filter drops NULL and false alike.
+    """
+    return is_active == F.lit("active")
 
 
 def primary_images(images: DataFrame) -> DataFrame:

@@ -87,13 +87,17 @@ def classify(requests: DataFrame) -> DataFrame:
 
 
 def commands(api_requests: DataFrame, *endpoints: str) -> DataFrame:
-    """Distinct, classified requests of the given endpoints."""
-    rows = classify(distinct_requests(api_requests))
-    if endpoints:
-        # Filter on the raw method first so the scan skips other requests cheaply.
-        verbs = sorted({verb for name, verb, _ in ROUTES if name in endpoints})
-        rows = rows.filter(F.col("http_method").isin(*verbs)).filter(F.col("endpoint").isin(*endpoints))
-    return rows
+    """Distinct, classified requests of the given endpoints.
+
+    Replayed copies are identical rows, so the endpoint filter runs before de-duplication:
+    the method filter reaches the Parquet scan and only the endpoints' slice of the log is
+    shuffled.
+    """
+    if not endpoints:
+        return classify(distinct_requests(api_requests))
+    verbs = sorted({verb for name, verb, _ in ROUTES if name in endpoints})
+    rows = classify(api_requests.filter(F.col("http_method").isin(*verbs)))
+    return distinct_requests(rows.filter(F.col("endpoint").isin(*endpoints)))
 
 
 def typed_commands(api_requests: DataFrame) -> DataFrame:
