@@ -26,6 +26,7 @@ def replay_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     out["register_accounts/outcomes"], out["register_accounts/new_users"] = accounts.register_accounts(api, t.users)
     out["google_sign_ins/outcomes"], out["google_sign_ins/new_users"] = accounts.resolve_google_sign_ins(api, t.users)
     out["admin_logs/rows"] = accounts.audit_admin_actions(api, t.users)
+    out["logins/users"] = accounts.record_logins(api, t.users)
 
     out["upsert_categories/outcomes"], out["upsert_categories/categories"] = category_commands.upsert_categories(
         api, t.categories)

@@ -31,7 +31,9 @@ from pyspark.sql import types as T
 from shoplens.functions.money import line_amount
 from shoplens.operators.baskets import priced_lines, with_shipping
 from shoplens.operators.folds import allocate_stock
-from shoplens.operators.payments import TEST_WEBHOOK_SECRET, classify_webhooks, first_payment_by_reference
+from shoplens.operators.payments import (
+    TEST_WEBHOOK_SECRET, classify_webhooks, first_payment_by_reference, reconcile_verifications,
+)
 from shoplens.streaming import batches
 from shoplens.streaming.request_ingest import request_stream
 
@@ -62,17 +64,33 @@ def static_inputs(payments: DataFrame, cart: DataFrame, products: DataFrame) ->
     }
 
 
+CANDIDATE_FIELDS = ("request_id", "reference", "logged_at", "requested_at", "channel")
+
+
+def _candidates(batch: DataFrame, payments: DataFrame, secret: str, lookup: DataFrame, include_verifies: bool) -> DataFrame:
+    """Requests of the batch that would settle their reference, with the payment and payer."""
+    pay_cols = [F.col("pay.id").alias("payment_id"), F.col("pay.user_id").alias("user_id"),
+                F.col("pay.amount").alias("paid_amount")]
+    hooks = classify_webhooks(batch, payments, secret, lookup).filter(F.col("outcome") == "settle").select(
+        *CANDIDATE_FIELDS, *pay_cols)
+    if not include_verifies:
+        return hooks
+    calls = reconcile_verifications(batch, payments).filter(F.col("outcome") == "settle").select(
+        *CANDIDATE_FIELDS, *pay_cols)
+    return hooks.unionByName(calls)
+
+
 def settle_batch(
     batch: DataFrame, batch_id: int, payments: DataFrame, orders: DataFrame, cart: DataFrame,
     products: DataFrame, out_dir: str, secret: str = TEST_WEBHOOK_SECRET, static: dict[str, DataFrame] | None = None,
+    include_verifies: bool = False,
 ) -> None:
+    """Settle one micro-batch; with ``include_verifies`` browser verify calls settle too, and a
+    reference still settles at most once across both feeds."""
     spark = batch.sparkSession
     static = static or static_inputs(payments, cart, products)
     prior = batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA, before=batch_id)
-    hooks = classify_webhooks(batch, payments, secret, static["lookup"]).filter(F.col("outcome") == "settle").select(
-        "request_id", "reference", "logged_at", "requested_at", "channel",
-        F.col("pay.id").alias("payment_id"), F.col("pay.user_id").alias("user_id"), F.col("pay.amount").alias("paid_amount"),
-    )
+    hooks = _candidates(batch, payments, secret, static["lookup"], include_verifies)
     hooks = hooks.join(prior.select("reference"), "reference", "left_anti").join(prior.select("user_id"), "user_id", "left_anti")
     lines = static["lines"]
     totals = with_shipping(lines.groupBy("user_id").agg(F.sum("line_subtotal").alias("subtotal")))
@@ -131,9 +149,9 @@ def settle_batch(
 
 def run_settlement(
     spark: SparkSession, feed_dir: str, tables: dict[str, DataFrame], out_dir: str, checkpoint: str,
-    secret: str = TEST_WEBHOOK_SECRET, max_files_per_trigger: int = 1,
+    secret: str = TEST_WEBHOOK_SECRET, max_files_per_trigger: int = 1, include_verifies: bool = False,
 ) -> None:
-    """Settle every webhook available now, in micro-batches, then stop."""
+    """Settle every webhook (and, optionally, verify call) available now, then stop."""
     payments, orders, cart, products = (tables[k] for k in ("payments", "shop_orders", "cart", "products"))
     static = static_inputs(payments, cart, products)
 
@@ -141,13 +159,14 @@ def run_settlement(
         # The micro-batch feeds several outputs; keep it in memory for the batch's duration.
         batch.persist()
         try:
-            settle_batch(batch, batch_id, payments, orders, cart, products, out_dir, secret, static)
+            settle_batch(batch, batch_id, payments, orders, cart, products, out_dir, secret, static, include_verifies)
         finally:
             batch.unpersist()
 
-    stream = request_stream(spark, feed_dir, max_files_per_trigger).filter(
-        (F.col("http_method") == "POST") & (F.col("path") == "/api/checkout/webhook")
-    )
+    wanted = (F.col("http_method") == "POST") & (F.col("path") == "/api/checkout/webhook")
+    if include_verifies:
+        wanted = wanted | ((F.col("http_method") == "GET") & F.col("path").startswith("/api/checkout/verify/"))
+    stream = request_stream(spark, feed_dir, max_files_per_trigger).filter(wanted)
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", os.path.join(checkpoint, "settlement"))

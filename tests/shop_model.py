@@ -581,9 +581,17 @@ def isclose(a, b) -> bool:
     return math.isclose(float(a), float(b), abs_tol=1e-9)
 
 
-def settle_webhooks(api, payments, cart, products, secret="test-webhook-secret-0000"):
+def settle_webhooks(api, payments, cart, products, secret="test-webhook-secret-0000", include_verifies=False):
     """Settlements in logged_at, request_id order; settling empties the payer's cart."""
     classes = webhooks(api, payments, secret)
+    verify_channel = {}
+    if include_verifies:
+        for rid, v in verifications(api, payments).items():
+            classes[rid] = v
+        for r in requests(api, "verify"):
+            reply = parse_object(r["upstream_reply"]) or {}
+            data = reply.get("data") if isinstance(reply.get("data"), dict) else {}
+            verify_channel[r["request_id"]] = as_text(data.get("channel"))
     first = payments.sort_values("id").drop_duplicates("reference")
     first = {r.reference: r for r in first.itertuples() if nn(r.reference) is not None}
     totals = cart_totals(cart, products)
@@ -599,7 +607,10 @@ def settle_webhooks(api, payments, cart, products, secret="test-webhook-secret-0
             continue
         sub = totals[pay.user_id]
         total = sub + shipping(sub)
-        channel = (parse_object(r.body).get("data") or {}).get("channel")
+        if r.request_id in verify_channel:
+            channel = verify_channel[r.request_id]
+        else:
+            channel = (parse_object(r.body).get("data") or {}).get("channel")
         out[ref] = (int(pay.id), int(pay.user_id), sub, shipping(sub), total, Decimal(str(pay.amount)),
                     Decimal(str(pay.amount)) != total, as_text(channel) or "card")
         settled_refs.add(ref)

@@ -140,3 +140,23 @@ def test_flash_end_is_exclusive(spark):
     images = spark.createDataFrame([], "id long, product_id long, image_url string, is_primary int, sort_order int")
     reviews = spark.createDataFrame([], "id long, product_id long, rating int")
     assert sorted(r.id for r in catalog.flash_sales(products, images, reviews, as_of).collect()) == [1, 3]
+
+
+def test_record_logins_sets_latest_eligible_login(spark):
+    # Made-up accounts and sign-in requests for the test only.
+    users = spark.createDataFrame(
+        [(1, "a@x.io", "user", 1, "active", None), (2, "b@x.io", "user", 1, "banned", None)],
+        "id long, email string, role string, is_active int, status string, last_login timestamp_ntz",
+    )
+    t0 = dt.datetime(2024, 12, 5, 10, 0)
+    api = spark.createDataFrame(
+        [(1, t0, "POST", "/api/auth/login", '{"email":" A@x.io","password":"[redacted]"}'),
+         (2, t0 + dt.timedelta(hours=1), "POST", "/api/auth/login", '{"email":"a@x.io","password":"[redacted]"}'),
+         (3, t0 + dt.timedelta(hours=2), "POST", "/api/auth/login", '{"email":"b@x.io","password":"[redacted]"}'),
+         (3, t0 + dt.timedelta(hours=2), "POST", "/api/auth/login", '{"email":"b@x.io","password":"[redacted]"}')],
+        "request_id long, requested_at timestamp_ntz, http_method string, path string, body string",
+    )
+    from shoplens.operators.accounts import record_logins
+
+    got = {r.id: r.last_login for r in record_logins(api, users).collect()}
+    assert got == {1: t0 + dt.timedelta(hours=1), 2: None}

@@ -59,3 +59,18 @@ def test_settlement_stream_matches_sequential_model(spark, sf_small):
     # Replaying the stream settles nothing twice.
     settlement.run_settlement(spark, os.path.join(feed, "*"), tables, out, ckpt)
     assert settlement.settlements(spark, out).count() == len(want)
+
+
+def test_settlement_over_both_feeds_settles_each_reference_once(spark, sf_small):
+    run = tempfile.mkdtemp(prefix="run-settle-both-")
+    feed, out, ckpt = (os.path.join(run, d) for d in ("feed", "out", "ckpt"))
+    t = Tables(spark, sf_small)
+    tables = {"payments": t.payments, "shop_orders": t.shop_orders, "cart": t.cart, "products": t.products}
+    _stage(spark, sf_small, feed, 0, 5)
+    settlement.run_settlement(spark, os.path.join(feed, "*"), tables, out, ckpt, include_verifies=True)
+    got = {r.reference: (r.payment_id, r.user_id, r.subtotal, r.shipping, r.total, r.paid_amount, r.amount_mismatch,
+                         r.payment_method) for r in settlement.settlements(spark, out).collect()}
+    p = load_pandas(sf_small)
+    want = M.settle_webhooks(p["api_requests"], p["payments"], p["cart"], p["products"], include_verifies=True)
+    assert got == want
+    assert settlement.settlements(spark, out).count() == len(want)
