@@ -160,3 +160,23 @@ def test_record_logins_sets_latest_eligible_login(spark):
 
     got = {r.id: r.last_login for r in record_logins(api, users).collect()}
     assert got == {1: t0 + dt.timedelta(hours=1), 2: None}
+
+
+def test_endpoint_traffic_counts_match_brute_force(spark, sf_tiny):
+    import pandas as pd
+
+    import shop_model as M
+    from shoplens.plans.insights import endpoint_traffic_daily
+
+    got = {(r.day, r.endpoint): r for r in endpoint_traffic_daily(spark, sf_tiny).collect()}
+    raw = pd.read_parquet(f"{sf_tiny}/api_requests.parquet")
+    raw["endpoint"] = [M.route(m, p)[0] for m, p in zip(raw.http_method, raw.path)]
+    raw["day"] = raw.requested_at.dt.date
+    dedup = raw.drop_duplicates("request_id")
+    for (day, ep), grp in dedup.groupby(["day", "endpoint"]):
+        row = got[(day, ep)]
+        copies = len(raw[(raw.day == day) & (raw.endpoint == ep)])
+        assert row.requests == len(grp) and row.replays == copies - len(grp)
+        users = grp.user_id.dropna().nunique()
+        assert abs(row.callers - users) <= max(1, 0.05 * users)
+    assert len(got) == dedup.groupby(["day", "endpoint"]).ngroups
