@@ -72,3 +72,41 @@ def assign_ids(df: DataFrame, order: Sequence[Column], start: Column | int, name
     ranked = rank_rows(df, order, name="__rank")
     base = start if isinstance(start, Column) else F.lit(start)
     return ranked.withColumn(name, (base + F.col("__rank")).cast("bigint")).drop("__rank")
+
+
+
+def last_before(
+    df: DataFrame,
+    value: Column,
+    order_col: str,
+    partition_by: Sequence[str],
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` among the key's rows before each row.
+
+    Equivalent to ``last(value, ignorenulls=True)`` over a window partitioned by the key,
+    ordered by ``order_col`` (ascending, unique within the key) and ending at the previous
+    row, but no key is confined to one task: rows are range-partitioned on
+    (key, ``order_col``) and written once as a checkpoint; each partition scans its own piece
+    of every key, and a small table of (partition, key) -> last value carries each key's
+    value out of earlier partitions.
+    """
+    n = num_partitions or _num_partitions(df)
+    tagged = (
+        df.withColumn("__val", value)
+        .repartitionByRange(n, *[F.col(k) for k in partition_by], F.col(order_col))
+        .withColumn("__pid", F.spark_partition_id())
+    ).checkpoint(eager=True)
+    local = Window.partitionBy("__pid", *partition_by).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    rows = tagged.withColumn("__local", F.last("__val", ignorenulls=True).over(local))
+    last_in_part = F.max(F.when(F.col("__val").isNotNull(), F.struct(F.col(order_col).alias("o"), F.col("__val").alias("v"))))
+    parts = tagged.groupBy("__pid", *partition_by).agg(last_in_part.alias("__last"))
+    earlier = Window.partitionBy(*partition_by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("__carry", F.last(F.col("__last.v"), ignorenulls=True).over(earlier)).drop("__last")
+    r, p = rows.alias("__r"), parts.alias("__p")
+    cond = F.col("__r.__pid") == F.col("__p.__pid")
+    for k in partition_by:
+        cond = cond & F.col(f"__r.{k}").eqNullSafe(F.col(f"__p.{k}"))
+    out = r.join(p, cond, "inner").select("__r.*", F.coalesce(F.col("__r.__local"), F.col("__p.__carry")).alias(name))
+    return out.drop("__val", "__pid", "__local")

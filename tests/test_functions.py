@@ -180,3 +180,16 @@ def test_endpoint_traffic_counts_match_brute_force(spark, sf_tiny):
         users = grp.user_id.dropna().nunique()
         assert abs(row.callers - users) <= max(1, 0.05 * users)
     assert len(got) == dedup.groupby(["day", "endpoint"]).ngroups
+
+
+def test_last_before_equals_window(spark):
+    from shoplens.functions.ranking import last_before
+
+    df = spark.range(0, 3000).select(
+        (F.col("id") % 5).alias("k"), F.col("id").alias("o"),
+        F.when(F.col("id") % 7 == 0, F.col("id") * 10).alias("v"),
+    ).withColumn("k", F.when(F.col("k") == 4, F.lit(None)).otherwise(F.col("k")))
+    w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("prev", F.last("v", ignorenulls=True).over(w))
+    got = last_before(df, F.col("v"), "o", ["k"], "prev", num_partitions=7)
+    assert sorted(got.select("k", "o", "v", "prev").collect(), key=repr) == sorted(want.collect(), key=repr)
