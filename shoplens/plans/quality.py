@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import quality
 from shoplens.schemas import SHOP_TABLES
@@ -22,16 +22,15 @@ def load_shop_tables(spark: SparkSession, root: str) -> DataFrame:
 def publish_clean_snapshots(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write accepted rows per table as a new snapshot and rejected rows to a quarantine table.
 
-    Returns the load report.
+    The quarantine keeps the table name, the reason and the rejected row as JSON. Returns the
+    load report.
     """
     checked = {name: quality.check_promises(name, read_table(spark, root, name)) for name in SHOP_TABLES}
     for name, (accepted, _) in checked.items():
         accepted.write.mode("errorifexists").parquet(os.path.join(out_dir, "clean", f"{name}.parquet"))
     rejected = [
-        rej.select("table_name", "reason", read_table(spark, root, name).columns[0])
-        .withColumnRenamed(read_table(spark, root, name).columns[0], "key")
-        .selectExpr("table_name", "reason", "CAST(key AS STRING) AS key")
-        for name, (_, rej) in checked.items()
+        rej.select("table_name", "reason", F.to_json(F.struct(*[c for c in rej.columns if c not in ("table_name", "reason")])).alias("row"))
+        for _, rej in checked.values()
     ]
     reduce(DataFrame.unionByName, rejected).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine.parquet"))
     return quality.load_report(spark, checked)

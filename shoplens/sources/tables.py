@@ -85,3 +85,37 @@ def write_snapshot(tables: dict[str, DataFrame], out_root: str, version: str) ->
         os.path.join(base, "_PUBLISHED")
     )
     return base
+
+
+def read_table_jdbc(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str] | None = None,
+    num_partitions: int = 8,
+) -> DataFrame:
+    """Read one shop table from a relational database, in parallel ranges of its key.
+
+    The key's bounds are read first; the table is then split into ``num_partitions`` ranges
+    of the key read by separate tasks, and columns are cast to the declared schema so the
+    result is interchangeable with the Parquet snapshot.
+    """
+    from pyspark.sql import functions as F
+
+    props = dict(properties or {})
+    schema = TABLES[name]
+    key = schema.fields[0].name
+    # Quote the key the way the database expects (backticks, double quotes, ...).
+    quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(key)
+    bounds = spark.read.jdbc(
+        url, f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {name}) b", properties=props
+    ).first()
+    if bounds is None or bounds[0] is None:
+        df = spark.read.jdbc(url, name, properties=props)
+    else:
+        df = spark.read.jdbc(
+            url, name, column=key, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
+            numPartitions=num_partitions, properties=props,
+        )
+    lower = {c.lower(): c for c in df.columns}
+    return df.select(*[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
