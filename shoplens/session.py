@@ -20,9 +20,17 @@ DEFAULTS = {
 }
 
 
+# On a cluster, streams keep their state in RocksDB: request de-duplication remembers every
+# request id it has seen, which outgrows executor memory on a large log.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Fill in the job defaults that the session does not already set."""
-    for key, value in DEFAULTS.items():
+    """Fill in the job defaults (cluster ones included) that the session does not already set."""
+    for key, value in {**DEFAULTS, **CLUSTER_DEFAULTS}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
