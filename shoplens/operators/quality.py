@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.schemas import KEY, NOT_NULL
@@ -51,8 +51,8 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_promises(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a table into accepted rows and rejected rows with a reason.
+def flag_promises(name: str, df: DataFrame) -> DataFrame:
+    """The table's rows (request-log copies collapsed) with ``reason``: NULL when accepted.
 
     Rejected: a NULL key or promised-not-null column, or (outside the request log) a key that
     occurs more than once, every copy. In the request log identical copies of a request are
@@ -75,16 +75,25 @@ def check_promises(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         flagged = df.join(repeated, key, "left").withColumn(
             "reason", F.coalesce(reason, F.when(F.col("__dup"), F.lit(f"repeated {key}")))
         ).drop("__dup").select(*df.columns, "reason")
+    return flagged
+
+
+def check_promises(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a table into accepted rows and rejected rows (with table name and reason)."""
+    flagged = flag_promises(name, df)
     accepted = flagged.filter(F.col("reason").isNull()).drop("reason")
     rejected = flagged.filter(F.col("reason").isNotNull()).select(F.lit(name).alias("table_name"), "reason", *df.columns)
     return accepted, rejected
 
 
-def load_report(spark: SparkSession, checked: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Per table: accepted and rejected row counts."""
-    parts = []
-    for name, (accepted, rejected) in checked.items():
-        a = accepted.agg(F.count(F.lit(1)).alias("row_count"))
-        r = rejected.agg(F.count(F.lit(1)).alias("rejected_count"))
-        parts.append(a.crossJoin(r).select(F.lit(name).alias("table_name"), "row_count", "rejected_count"))
+def load_report(flagged: dict[str, DataFrame]) -> DataFrame:
+    """Per table: accepted and rejected row counts, in one pass over each flagged table."""
+    parts = [
+        df.agg(
+            F.lit(name).alias("table_name"),
+            F.count_if(F.col("reason").isNull()).cast("bigint").alias("row_count"),
+            F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("rejected_count"),
+        )
+        for name, df in flagged.items()
+    ]
     return reduce(DataFrame.unionByName, parts)

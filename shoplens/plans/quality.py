@@ -15,8 +15,8 @@ from shoplens.sources.tables import Tables, read_table
 
 def load_shop_tables(spark: SparkSession, root: str) -> DataFrame:
     """Accepted and rejected row counts of every shop table under its promises."""
-    checked = {name: quality.check_promises(name, read_table(spark, root, name)) for name in SHOP_TABLES}
-    return quality.load_report(spark, checked)
+    flagged = {name: quality.flag_promises(name, read_table(spark, root, name)) for name in SHOP_TABLES}
+    return quality.load_report(flagged)
 
 
 def publish_clean_snapshots(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -25,15 +25,21 @@ def publish_clean_snapshots(spark: SparkSession, root: str, out_dir: str) -> Dat
     The quarantine keeps the table name, the reason and the rejected row as JSON. Returns the
     load report.
     """
-    checked = {name: quality.check_promises(name, read_table(spark, root, name)) for name in SHOP_TABLES}
-    for name, (accepted, _) in checked.items():
+    flagged = {}
+    for name in SHOP_TABLES:
+        # Each flagged table feeds three outputs; it is written once to the checkpoint folder.
+        flagged[name] = quality.flag_promises(name, read_table(spark, root, name)).checkpoint()
+        accepted = flagged[name].filter(F.col("reason").isNull()).drop("reason")
         accepted.write.mode("errorifexists").parquet(os.path.join(out_dir, "clean", f"{name}.parquet"))
     rejected = [
-        rej.select("table_name", "reason", F.to_json(F.struct(*[c for c in rej.columns if c not in ("table_name", "reason")])).alias("row"))
-        for _, rej in checked.values()
+        df.filter(F.col("reason").isNotNull()).select(
+            F.lit(name).alias("table_name"), "reason",
+            F.to_json(F.struct(*[c for c in df.columns if c != "reason"])).alias("row"),
+        )
+        for name, df in flagged.items()
     ]
     reduce(DataFrame.unionByName, rejected).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine.parquet"))
-    return quality.load_report(spark, checked)
+    return quality.load_report(flagged)
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
