@@ -16,9 +16,6 @@ from shoplens.functions.money import SUM_MONEY, sum_money, zero_money
 from shoplens.functions.ranking import rank_rows
 from shoplens.operators.catalog import is_active_product
 
-# Lineage is cut with a checkpoint after this many tree levels.
-_LEVELS_PER_CHECKPOINT = 8
-
 
 def is_root(parent_id) -> F.Column:
     return parent_id.isNull() | (parent_id == 0)
@@ -55,8 +52,9 @@ def category_tree(categories: DataFrame) -> DataFrame:
             "id", "name", "parent_id", F.col("__root").alias("root_id"), F.lit(depth).alias("depth"),
             F.concat(F.col("__path"), F.array(F.col("id"))).alias("path"),
         )
-        if depth % _LEVELS_PER_CHECKPOINT == 0:
-            level = level.checkpoint()
+        # Each level is written once, so the next level and the emptiness check do not
+        # recompute the walk from the roots.
+        level = level.checkpoint()
         if level.isEmpty():
             break
         levels.append(level)

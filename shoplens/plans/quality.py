@@ -15,7 +15,7 @@ from shoplens.sources.tables import Tables, read_table
 
 def load_shop_tables(spark: SparkSession, root: str) -> DataFrame:
     """Accepted and rejected row counts of every shop table under its promises."""
-    flagged = {name: quality.flag_promises(name, read_table(spark, root, name)) for name in SHOP_TABLES}
+    flagged = {name: quality.flag_promises(name, read_table(spark, root, name, verify=True)) for name in SHOP_TABLES}
     return quality.load_report(flagged)
 
 
@@ -28,7 +28,7 @@ def publish_clean_snapshots(spark: SparkSession, root: str, out_dir: str) -> Dat
     flagged = {}
     for name in SHOP_TABLES:
         # Each flagged table feeds three outputs; it is written once to the checkpoint folder.
-        flagged[name] = quality.flag_promises(name, read_table(spark, root, name)).checkpoint()
+        flagged[name] = quality.flag_promises(name, read_table(spark, root, name, verify=True)).checkpoint()
         accepted = flagged[name].filter(F.col("reason").isNull()).drop("reason")
         accepted.write.mode("errorifexists").parquet(os.path.join(out_dir, "clean", f"{name}.parquet"))
     rejected = [

@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shoplens.schemas import TABLES
 
@@ -19,9 +20,30 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one shop table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, verify: bool = False) -> DataFrame:
+    """Read one shop table under its declared schema.
+
+    With ``verify`` the files' own schema (from the Parquet footers) must carry every declared
+    column with the declared type, or the read fails; without it a missing column would
+    silently read as NULL.
+    """
+    path = table_path(root, name)
+    if verify:
+        check_schema(name, spark.read.parquet(path).schema)
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def check_schema(name: str, found: T.StructType) -> None:
+    """Raise when ``found`` lacks a declared column of ``name`` or types it differently."""
+    have = {f.name: f.dataType for f in found.fields}
+    problems = []
+    for field in TABLES[name].fields:
+        if field.name not in have:
+            problems.append(f"missing column {field.name}")
+        elif have[field.name] != field.dataType:
+            problems.append(f"{field.name} is {have[field.name].simpleString()}, declared {field.dataType.simpleString()}")
+    if problems:
+        raise ValueError(f"{name}: " + "; ".join(problems))
 
 
 class Tables:

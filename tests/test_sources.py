@@ -57,3 +57,19 @@ def test_clean_snapshots_partition_the_input(spark, odd_dir):
         raw = read_table(spark, odd_dir, name)
         collapsed = raw.count() - raw.dropDuplicates().count() if name == "api_requests" else 0
         assert accepted + rejected == raw.count() - collapsed
+
+
+def test_schema_check_rejects_missing_and_retyped_columns():
+    import pytest
+    from pyspark.sql import types as T
+
+    from shoplens.schemas import TABLES
+    from shoplens.sources.tables import check_schema
+
+    check_schema("cart", TABLES["cart"])
+    retyped = T.StructType([T.StructField(f.name, T.StringType() if f.name == "quantity" else f.dataType)
+                            for f in TABLES["cart"].fields])
+    with pytest.raises(ValueError, match="quantity"):
+        check_schema("cart", retyped)
+    with pytest.raises(ValueError, match="missing column updated_at"):
+        check_schema("cart", T.StructType(TABLES["cart"].fields[:-1]))
