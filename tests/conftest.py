@@ -9,12 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from shoplens.schemas import SHOP_TABLES
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -56,7 +53,3 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows folder beside the scale folders")
     return path
-
-
-def load_pandas(root: str) -> dict[str, pd.DataFrame]:
-    return {t: pd.read_parquet(os.path.join(root, f"{t}.parquet")) for t in SHOP_TABLES}

@@ -39,6 +39,13 @@ ROUTES = [
 ]
 
 
+def load_pandas(root: str) -> dict[str, pd.DataFrame]:
+    """Every shop table under ``root`` as a pandas frame."""
+    from shoplens.schemas import SHOP_TABLES
+
+    return {t: pd.read_parquet(f"{root}/{t}.parquet") for t in SHOP_TABLES}
+
+
 def nn(v):
     """None for pandas missing values."""
     if v is None:

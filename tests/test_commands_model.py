@@ -8,7 +8,6 @@ from decimal import Decimal
 import pytest
 
 import shop_model as M
-from conftest import load_pandas
 from shoplens.operators import accounts, cart, category_commands, commands, payments, products
 
 FOLDERS = ["sf_small", "odd_dir"]
@@ -19,7 +18,7 @@ def case(request, spark):
     root = request.getfixturevalue(request.param)
     from shoplens.sources.tables import Tables
 
-    return Tables(spark, root), load_pandas(root)
+    return Tables(spark, root), M.load_pandas(root)
 
 
 def test_wishlist_commands(case):

@@ -8,7 +8,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 import shop_model as M
-from conftest import load_pandas
 from shoplens.sources.requests import typed_commands
 from shoplens.sources.tables import Tables
 from shoplens.streaming import request_ingest, settlement
@@ -53,7 +52,7 @@ def test_settlement_stream_matches_sequential_model(spark, sf_small):
     settlement.run_settlement(spark, os.path.join(feed, "*"), tables, out, ckpt)
     got = {r.reference: (r.payment_id, r.user_id, r.subtotal, r.shipping, r.total, r.paid_amount, r.amount_mismatch,
                          r.payment_method) for r in settlement.settlements(spark, out).collect()}
-    p = load_pandas(sf_small)
+    p = M.load_pandas(sf_small)
     want = M.settle_webhooks(p["api_requests"], p["payments"], p["cart"], p["products"])
     assert got == want
     # Replaying the stream settles nothing twice.
@@ -70,7 +69,7 @@ def test_settlement_over_both_feeds_settles_each_reference_once(spark, sf_small)
     settlement.run_settlement(spark, os.path.join(feed, "*"), tables, out, ckpt, include_verifies=True)
     got = {r.reference: (r.payment_id, r.user_id, r.subtotal, r.shipping, r.total, r.paid_amount, r.amount_mismatch,
                          r.payment_method) for r in settlement.settlements(spark, out).collect()}
-    p = load_pandas(sf_small)
+    p = M.load_pandas(sf_small)
     want = M.settle_webhooks(p["api_requests"], p["payments"], p["cart"], p["products"], include_verifies=True)
     assert got == want
     assert settlement.settlements(spark, out).count() == len(want)
