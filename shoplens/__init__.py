@@ -10,4 +10,12 @@ into DataFrame operators that run over whole tables:
 * ``streaming`` Structured Streaming jobs over the request log
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside Python workers (the per-key folds) are shipped with the task by
+# value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.sources.tables import checkpoint_dir
+
 _ORD_BITS = 33
 
 
@@ -39,6 +41,7 @@ def rank_rows(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the row's 1-based rank within ``partition_by`` under ``order`` (BIGINT)."""
+    checkpoint_dir(df.sparkSession)
     n = num_partitions or _num_partitions(df)
     keys = [F.col(k) for k in partition_by]
     laid_out = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
@@ -92,6 +95,7 @@ def last_before(
     of every key, and a small table of (partition, key) -> last value carries each key's
     value out of earlier partitions.
     """
+    checkpoint_dir(df.sparkSession)
     n = num_partitions or _num_partitions(df)
     tagged = (
         df.withColumn("__val", value)

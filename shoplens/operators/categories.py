@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.money import SUM_MONEY, sum_money, zero_money
 from shoplens.functions.ranking import rank_rows
 from shoplens.operators.catalog import is_active_product
+from shoplens.sources.tables import checkpoint_dir
 
 
 def is_root(parent_id) -> F.Column:
@@ -36,6 +37,7 @@ def categories_with_parent(categories: DataFrame) -> DataFrame:
 
 def category_tree(categories: DataFrame) -> DataFrame:
     """Categories reachable from a root: root_id, depth, path from the root, ordered child ids."""
+    checkpoint_dir(categories.sparkSession)
     nodes = categories.select("id", "name", "parent_id")
     level = nodes.filter(is_root(F.col("parent_id"))).select(
         "id", "name", "parent_id", F.col("id").alias("root_id"), F.lit(0).alias("depth"),

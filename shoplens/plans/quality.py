@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import quality
 from shoplens.schemas import SHOP_TABLES
-from shoplens.sources.tables import Tables, read_table
+from shoplens.sources.tables import Tables, checkpoint_dir, read_table
 
 
 def load_shop_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -25,6 +25,7 @@ def publish_clean_snapshots(spark: SparkSession, root: str, out_dir: str) -> Dat
     The quarantine keeps the table name, the reason and the rejected row as JSON. Returns the
     load report.
     """
+    checkpoint_dir(spark)
     flagged = {}
     for name in SHOP_TABLES:
         # Each flagged table feeds three outputs; it is written once to the checkpoint folder.

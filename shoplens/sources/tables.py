@@ -8,6 +8,7 @@ folder of part files both work). They are always read with the declared schema o
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,13 +67,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write under this folder, which on a
-    cluster must be shared storage. It is read from the session; callers set it only where it
-    is unset (tests, local runs).
+    cluster must be shared storage, so a cluster session without the setting is refused. Only
+    a local-mode session without it gets a private temporary folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return path
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="run-shoplens-ckpt-")
+        sc.setCheckpointDir(path)
+        return path
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
 
 
 def staging_path(spark: SparkSession, label: str) -> str:

@@ -34,6 +34,7 @@ from shoplens.operators.folds import allocate_stock
 from shoplens.operators.payments import (
     TEST_WEBHOOK_SECRET, classify_webhooks, first_payment_by_reference, reconcile_verifications,
 )
+from shoplens.sources.tables import checkpoint_dir
 from shoplens.streaming import batches
 from shoplens.streaming.request_ingest import request_stream
 
@@ -57,6 +58,7 @@ SETTLEMENT_COLUMNS = (
 
 def static_inputs(payments: DataFrame, cart: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """Inputs that do not change while the stream runs, computed once and checkpointed."""
+    checkpoint_dir(cart.sparkSession)
     lines = priced_lines(cart.select(F.col("id").alias("cart_id"), "user_id", "product_id", "quantity"), products)
     return {
         "lookup": first_payment_by_reference(payments).checkpoint(),
