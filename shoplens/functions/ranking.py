@@ -29,8 +29,12 @@ from shoplens.sources.tables import checkpoint_dir
 _ORD_BITS = 33
 
 
-def _num_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _range_layout(df: DataFrame, cols: Sequence[Column], num_partitions: int | None) -> DataFrame:
+    """Range-partition on ``cols``. Without an explicit count, adaptive execution may merge
+    neighbouring ranges of small data; merged ranges stay in order, so numbering holds."""
+    if num_partitions:
+        return df.repartitionByRange(num_partitions, *cols)
+    return df.repartitionByRange(*cols)
 
 
 def rank_rows(
@@ -42,9 +46,8 @@ def rank_rows(
 ) -> DataFrame:
     """Add ``name``: the row's 1-based rank within ``partition_by`` under ``order`` (BIGINT)."""
     checkpoint_dir(df.sparkSession)
-    n = num_partitions or _num_partitions(df)
     keys = [F.col(k) for k in partition_by]
-    laid_out = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    laid_out = _range_layout(df, [*keys, *order], num_partitions).sortWithinPartitions(*keys, *order)
     tagged = (
         laid_out.withColumn("__mid", F.monotonically_increasing_id())
         .withColumn("__pid", F.shiftright(F.col("__mid"), _ORD_BITS))
@@ -96,10 +99,8 @@ def last_before(
     value out of earlier partitions.
     """
     checkpoint_dir(df.sparkSession)
-    n = num_partitions or _num_partitions(df)
     tagged = (
-        df.withColumn("__val", value)
-        .repartitionByRange(n, *[F.col(k) for k in partition_by], F.col(order_col))
+        _range_layout(df.withColumn("__val", value), [*[F.col(k) for k in partition_by], F.col(order_col)], num_partitions)
         .withColumn("__pid", F.spark_partition_id())
     ).checkpoint(eager=True)
     local = Window.partitionBy("__pid", *partition_by).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
