@@ -11,9 +11,12 @@ Each micro-batch of distinct requests is handled in ``foreachBatch``:
    stays pending and a later webhook may still settle it). Settling empties the cart, so of a
    payer's webhooks only the earliest (logged_at, then request_id) with a non-empty cart
    settles;
-4. the batch writes, each under its own batch folder: settlements, new orders (pending,
-   paid, the payment's address), their lines with stock taken only where the remaining stock
-   covers the whole line, payment updates, 'processing' history rows and emptied carts.
+4. the batch writes, each under its own batch folder, the settlement log (one row per
+   settled reference with its new order id, amounts and the payment's address) and the new
+   order lines, with stock taken only where the remaining stock covers the whole line. The
+   new orders, payment updates, 'processing' history rows and emptied carts are one-to-one
+   with the settlement log and are read from it (``settled_orders``, ``payment_updates``,
+   ``history_rows``, ``emptied_carts``).
 
 Order ids continue above the stored orders (stored id maximum plus the settling request's
 id), and stock taken by earlier batches is subtracted before allocating, so batches compose
@@ -45,6 +48,9 @@ SETTLEMENT_SCHEMA = T.StructType([
     T.StructField("paid_amount", T.DecimalType(12, 2)), T.StructField("amount_mismatch", T.BooleanType()),
     T.StructField("payment_method", T.StringType()), T.StructField("order_id", T.LongType()),
     T.StructField("request_id", T.LongType()), T.StructField("settled_at", T.TimestampNTZType()),
+    T.StructField("address", T.StringType()), T.StructField("city", T.StringType()),
+    T.StructField("state", T.StringType()), T.StructField("country", T.StringType()),
+    T.StructField("notes", T.StringType()),
 ])
 LINE_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("product_id", T.LongType()),
@@ -112,6 +118,8 @@ def settle_batch(
         F.coalesce(F.col("channel"), F.lit("card")).alias("payment_method"),
         F.col("order_id").cast("bigint").alias("order_id"), "request_id", F.col("requested_at").alias("settled_at"),
     )
+    pay_rows = payments.select(F.col("id").alias("payment_id"), "address", "city", "state", "country", "notes")
+    settled = settled.join(pay_rows, "payment_id", "left")
     batches.write_batch(settled, out_dir, "settlements", batch_id)
     settled = batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA).filter(F.col("batch_id") == batch_id)
 
@@ -128,25 +136,35 @@ def settle_batch(
                          line_amount(F.col("price"), F.col("quantity")).cast("decimal(12,2)").alias("subtotal"), "cart_id"),
         out_dir, "order_items", batch_id,
     )
-    pay_rows = payments.select(F.col("id").alias("payment_id"), "address", "city", "state", "country", "notes")
-    batches.write_batch(
-        settled.join(pay_rows, "payment_id", "left").select(
-            F.col("order_id").alias("id"), "user_id", "subtotal", "shipping", "total", F.lit("pending").alias("status"),
-            "address", "city", "state", "country", "payment_method", F.lit("paid").alias("payment_status"), "notes",
-            F.col("settled_at").alias("created_at"), "reference",
-        ),
-        out_dir, "orders", batch_id,
+
+
+def settled_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Orders created by settlements: pending, paid, with the payment's address."""
+    return batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA).select(
+        F.col("order_id").alias("id"), "user_id", "subtotal", "shipping", "total", F.lit("pending").alias("status"),
+        "address", "city", "state", "country", "payment_method", F.lit("paid").alias("payment_status"), "notes",
+        F.col("settled_at").alias("created_at"), "reference",
     )
-    batches.write_batch(
-        settled.select("payment_id", "order_id", F.lit("success").alias("status"), F.col("settled_at").alias("paid_at"),
-                       "request_id", "payment_method"),
-        out_dir, "payment_updates", batch_id,
+
+
+def payment_updates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Payment rows marked successful by settlements, with their new order."""
+    return batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA).select(
+        "payment_id", "order_id", F.lit("success").alias("status"), F.col("settled_at").alias("paid_at"),
+        "request_id", "payment_method",
     )
-    batches.write_batch(
-        settled.select("order_id", F.lit("processing").alias("status"), F.col("settled_at").alias("created_at")),
-        out_dir, "order_status_history", batch_id,
+
+
+def history_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One 'processing' status-history row per settled order."""
+    return batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA).select(
+        "order_id", F.lit("processing").alias("status"), F.col("settled_at").alias("created_at"),
     )
-    batches.write_batch(settled.select("user_id", "settled_at"), out_dir, "emptied_carts", batch_id)
+
+
+def emptied_carts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Payers whose carts were emptied by a settlement."""
+    return batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA).select("user_id", "settled_at")
 
 
 def run_settlement(

@@ -58,6 +58,11 @@ def test_settlement_stream_matches_sequential_model(spark, sf_small):
     # Replaying the stream settles nothing twice.
     settlement.run_settlement(spark, os.path.join(feed, "*"), tables, out, ckpt)
     assert settlement.settlements(spark, out).count() == len(want)
+    orders = settlement.settled_orders(spark, out).collect()
+    assert len(orders) == len(want) and len({o.id for o in orders}) == len(want)
+    assert all(o.status == "pending" and o.payment_status == "paid" for o in orders)
+    assert settlement.history_rows(spark, out).count() == len(want)
+    assert {r.user_id for r in settlement.emptied_carts(spark, out).collect()} == {v[1] for v in want.values()}
 
 
 def test_settlement_over_both_feeds_settles_each_reference_once(spark, sf_small):
