@@ -210,3 +210,17 @@ SELECT a.id, a.name, CAST(a.depth AS INTEGER) AS depth, a.own_units, a.own_reven
 FROM t2 a JOIN t2 d ON list_contains(d.path, a.id)
 GROUP BY a.id, a.name, a.depth, a.own_units, a.own_revenue
 """
+
+PRODUCT_DETAILS_SQL = f"""
+WITH {_RATINGS_CTE},
+g AS (
+  SELECT product_id,
+         list({{'id': id, 'image_url': image_url, 'is_primary': is_primary, 'sort_order': sort_order}}
+              ORDER BY CASE WHEN is_primary = 1 THEN 0 ELSE 1 END, sort_order, id) AS images
+  FROM product_images GROUP BY product_id
+)
+SELECT p.id, p.name, p.slug, p.description, p.price, p.compare_price, p.stock, p.is_active, p.category_id, p.is_flash,
+       p.flash_ends_at, CAST(coalesce(r.avg_rating, 0) AS DECIMAL(14,4)) AS avg_rating,
+       coalesce(r.review_count, 0) AS review_count, coalesce(g.images, []) AS images
+FROM products p LEFT JOIN r ON r.product_id = p.id LEFT JOIN g ON g.product_id = p.id
+"""

@@ -310,3 +310,37 @@ x AS (
 )
 SELECT * FROM x WHERE len(problems) > 0
 """
+
+ORDERS_WITH_ITEMS_SQL = """
+WITH img AS (SELECT product_id, arg_min(image_url, id) AS image_url FROM product_images WHERE is_primary = 1 GROUP BY product_id),
+l AS (
+  SELECT i.order_id,
+         list({'id': i.id, 'product_id': i.product_id, 'name': i.name, 'quantity': i.quantity, 'price': i.price,
+               'subtotal': i.subtotal, 'slug': p.slug, 'image_url': img.image_url} ORDER BY i.id) AS items
+  FROM order_items i LEFT JOIN products p ON p.id = i.product_id LEFT JOIN img ON img.product_id = i.product_id
+  GROUP BY i.order_id
+)
+SELECT o.id, o.user_id, o.status, o.payment_status, o.total, o.created_at, coalesce(l.items, []) AS items
+FROM shop_orders o LEFT JOIN l ON l.order_id = o.id
+"""
+
+ORDER_DETAILS_SQL = """
+WITH l AS (
+  SELECT order_id, list({'id': id, 'product_id': product_id, 'name': name, 'quantity': quantity, 'price': price}
+                        ORDER BY id) AS items
+  FROM order_items GROUP BY order_id
+),
+p AS (
+  SELECT order_id, arg_min({'id': id, 'amount': amount, 'method': method, 'status': status, 'paid_at': paid_at,
+                            'reference': reference}, id) AS payment
+  FROM payments WHERE order_id IS NOT NULL GROUP BY order_id
+),
+h AS (
+  SELECT order_id, list({'status': status, 'created_at': created_at} ORDER BY created_at DESC, id DESC) AS history
+  FROM order_status_history GROUP BY order_id
+)
+SELECT o.id, o.status, o.total, o.created_at, u.first_name, u.last_name, u.email,
+       coalesce(l.items, []) AS items, p.payment, coalesce(h.history, []) AS history
+FROM shop_orders o JOIN users u ON u.id = o.user_id
+LEFT JOIN l ON l.order_id = o.id LEFT JOIN p ON p.order_id = o.id LEFT JOIN h ON h.order_id = o.id
+"""
