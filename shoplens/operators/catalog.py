@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.paging import clamp_page, pages_of, top_slice
 from shoplens.functions.ranking import rank_rows
 from shoplens.functions.text import like_escape_term
+from shoplens.functions.times import wall_time
 
 
 def is_active_product(is_active: Column) -> Column:
@@ -184,7 +185,7 @@ def flash_sales(
     live = (
         is_active_product(F.col("is_active"))
         & (F.col("is_flash") == 1)
-        & (F.col("flash_ends_at").isNull() | (F.col("flash_ends_at") > F.lit(as_of).cast("timestamp_ntz")))
+        & (F.col("flash_ends_at").isNull() | (F.col("flash_ends_at") > wall_time(as_of)))
     )
     rows = products.filter(live).select("id", "name", "price", "compare_price", "flash_ends_at", "created_at")
     rows = with_ratings(with_primary_image(rows, images), reviews)

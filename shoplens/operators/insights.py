@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import SUM_MONEY
+from shoplens.functions.times import epoch_micros, wall_time
 from shoplens.operators.baskets import priced_lines
 from shoplens.operators.reports import month_of
 from shoplens.sources.requests import classify, distinct_requests
@@ -35,7 +36,7 @@ def abandoned_carts(
         F.max("updated_at").alias("last_cart_update"),
     )
     last_order = orders.groupBy("user_id").agg(F.max("created_at").alias("last_order_at"))
-    cutoff = F.lit(as_of - dt.timedelta(days=idle_days)).cast("timestamp_ntz")
+    cutoff = wall_time(as_of - dt.timedelta(days=idle_days))
     return (
         carts.join(last_order, "user_id", "left")
         .filter(
@@ -78,7 +79,7 @@ def endpoint_traffic_daily(api_requests: DataFrame, rsd: float = 0.01, accuracy:
     """
     day = F.to_date(F.col("requested_at")).alias("day")
     raw = classify(api_requests).groupBy(day, "endpoint").agg(F.count(F.lit(1)).alias("__copies"))
-    delay = F.unix_micros(F.col("logged_at").cast("timestamp")) - F.unix_micros(F.col("requested_at").cast("timestamp"))
+    delay = epoch_micros(F.col("logged_at")) - epoch_micros(F.col("requested_at"))
     distinct = classify(distinct_requests(api_requests)).withColumn("__delay", delay / F.lit(1_000_000.0))
     agg = distinct.groupBy(day, "endpoint").agg(
         F.count(F.lit(1)).alias("requests"),

@@ -193,3 +193,19 @@ def test_last_before_equals_window(spark):
     want = df.withColumn("prev", F.last("v", ignorenulls=True).over(w))
     got = last_before(df, F.col("v"), "o", ["k"], "prev", num_partitions=7)
     assert sorted(got.select("k", "o", "v", "prev").collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_wall_clock_helpers_ignore_the_session_zone(spark):
+    from shoplens.functions.times import epoch_micros, wall_time
+
+    moment = dt.datetime(2024, 3, 10, 2, 30, 0, 123456)
+    want = (moment - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(moment,)], "t timestamp_ntz")
+            row = df.select(epoch_micros(F.col("t")).alias("m"), (F.col("t") == wall_time(moment)).alias("same")).first()
+            assert (row.m, row.same) == (want, True), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 import shop_model as M
+from shoplens.functions.times import epoch_micros
 from shoplens.sources.requests import typed_commands
 from shoplens.sources.tables import Tables
 from shoplens.streaming import request_ingest, settlement
@@ -15,11 +16,11 @@ from shoplens.streaming import request_ingest, settlement
 
 def _stage(spark, root, feed, first, last, files=5):
     """Lay the request log out as arrival-ordered folders (chunks first..last-1 of files)."""
-    log = Tables(spark, root).api_requests
-    lo, hi = log.agg(F.min("logged_at"), F.max("logged_at")).first()
-    width = max((hi - lo).total_seconds(), 1.0) * 1_000_000 / files
-    offset = F.unix_micros(F.col("logged_at").cast("timestamp")) - F.lit(int(lo.timestamp() * 1_000_000))
-    chunked = log.withColumn("__c", F.least(F.floor(offset / F.lit(width)), F.lit(files - 1)))
+    log = Tables(spark, root).api_requests.withColumn("__us", epoch_micros(F.col("logged_at")))
+    lo, hi = log.agg(F.min("__us"), F.max("__us")).first()
+    width = max(hi - lo, 1) / files
+    chunked = log.withColumn("__c", F.least(F.greatest(F.floor((F.col("__us") - F.lit(lo)) / F.lit(width)), F.lit(0)),
+                                            F.lit(files - 1))).drop("__us")
     for i in range(first, last):
         chunked.filter(F.col("__c") == i).drop("__c").write.parquet(os.path.join(feed, f"arrival-{i:04d}"))
 
