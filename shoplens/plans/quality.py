@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import quality
-from shoplens.schemas import SHOP_TABLES
+from shoplens.schemas import KEY, NOT_NULL, SHOP_TABLES
 from shoplens.sources.tables import Tables, checkpoint_dir, read_table
 
 
@@ -56,3 +56,20 @@ FROM {t} x WHERE x.{c} IS NOT NULL {"AND x.parent_id <> 0" if (t, c) == ("catego
   AND NOT EXISTS (SELECT 1 FROM {g} y WHERE y.id = x.{c})"""
     for t, c, g in quality.REFERENCES
 )
+
+
+def _load_report_sql(name: str) -> str:
+    key = KEY[name]
+    checks = " AND ".join(f"x.{c} IS NOT NULL" for c in dict.fromkeys([key, *NOT_NULL[name]]))
+    if name == "api_requests":
+        source, unique = "(SELECT DISTINCT * FROM api_requests)", ""
+    else:
+        source, unique = name, f" AND (SELECT count(*) FROM {name} y WHERE y.{key} = x.{key}) = 1"
+    return (
+        f"SELECT '{name}' AS table_name, count(*) FILTER (WHERE ok) AS row_count, "
+        f"count(*) FILTER (WHERE NOT ok) AS rejected_count "
+        f"FROM (SELECT ({checks}{unique}) AS ok FROM {source} x) t"
+    )
+
+
+LOAD_SHOP_TABLES_SQL = "\n UNION ALL \n".join(_load_report_sql(name) for name in SHOP_TABLES)
