@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from shoplens.sources.tables import checkpoint_dir
 
 
+LINKS_PER_PART = 250_000
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One corpus table, ``<root>/<name>.parquet`` (a file or a folder of files)."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
@@ -55,16 +58,19 @@ def components(links: DataFrame) -> DataFrame:
     pairs = cut(
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     )
-    before = None
+    # Few links need few files: a step on a small graph should not write one per shuffle partition.
+    parts = 1 + pairs.count() // LINKS_PER_PART
+    short = lambda df: cut(df.coalesce(parts))
+    pairs, before = pairs.coalesce(parts), None
     while True:
-        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = cut(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
+        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(parts)
+        least = short(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = cut(larger.distinct())
-        least = cut(larger.groupBy("a").agg(F.min("b").alias("m")))
+        larger = short(larger.distinct())
+        least = short(larger.groupBy("a").agg(F.min("b").alias("m")))
         smaller = larger.join(least, "a")
         smaller = smaller.select("a", F.col("m").alias("b")).union(smaller.select(F.col("b").alias("a"), F.col("m").alias("b")))
-        pairs = cut(smaller.where("a != b").distinct())
+        pairs = short(smaller.where("a != b").distinct())
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == before:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
