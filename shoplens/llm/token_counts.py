@@ -43,8 +43,8 @@ CONTRACTIONS = {1: "stmd", 2: ("re", "ve", "ll")}
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 CHUNK = 64
-MOST_STATES = 400_000
-SLICE_CHARS = 1 << 20
+MOST_STATES = 240_000
+SLICE_CHARS = 1 << 19
 
 
 def _boundary_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +193,7 @@ class PieceCounts(dict):
     """Token counts of pieces met so far. This and the compiled states are emptied when they
     get too many, which only costs time."""
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], limit: int = 600_000):
+    def __init__(self, merges: list[tuple[bytes, bytes]], limit: int = 250_000):
         super().__init__()
         self.merges, self.limit = merges, limit
         self.transducer = CountTransducer(merges)
