@@ -29,10 +29,12 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.words import slices
+
 # Character symbols that the boundary transducer reads. Blanks and other white space are told
 # apart by what follows: the last one before a non-space is split from the run before it.
 LETTER, DIGIT, OTHER, SHORT, LONG, BLANK_LAST, SPACE_LAST, SPACE, END = range(9)
@@ -284,10 +286,12 @@ def count_tokens(df: DataFrame, tokenizer_path: str, text: str = "text", name: s
     key = hashlib.sha256(content.encode()).hexdigest()
     classes = character_classes()
 
-    @F.pandas_udf("bigint")
-    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("bigint")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counts = kept_counts(key, merges)
         for batch in batches:
-            yield pd.Series(count_texts(batch.fillna("").tolist(), counts, specials, classes))
+            texts = batch.fill_null("")
+            parts = (count_texts(texts.slice(a, b - a).to_pylist(), counts, specials, classes) for a, b in slices(texts))
+            yield pa.array(np.concatenate([np.zeros(0, np.int64), *parts]))
 
     return df.withColumn(name, counted(F.col(text)))

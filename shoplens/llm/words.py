@@ -26,7 +26,7 @@ _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=U) * U(2) + U(1)
 _BASE = 0x9E3779B97F4A7C15
 _powers = {+1: np.ones(1, U), -1: np.ones(1, U)}
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def _power_table(n: int, sign: int) -> np.ndarray:
