@@ -1,8 +1,7 @@
 """Reading raw JSON request bodies.
 
-A body is usable when it is a JSON object. ``json_object_keys`` is NULL for anything else
-(invalid or truncated text, ``null``, arrays, scalars), and its result also tells which keys
-are present, so an absent key can be told apart from an explicit ``null``. Field values are
+A body is usable when it is a JSON object and nothing else (``is_object``).
+``json_object_keys`` tells which keys are present, so an absent key can be told apart from an explicit ``null``. Field values are
 read in one ``from_json`` pass as text: JSON strings give their content, numbers and booleans
 their JSON text, ``null`` gives NULL.
 """
@@ -21,7 +20,16 @@ def body_keys(body: Column) -> Column:
 
 
 def is_object(body: Column) -> Column:
-    return F.coalesce(body_keys(body).isNotNull(), F.lit(False))
+    """Whether the whole text is one JSON object.
+
+    The JSON functions stop at the end of the first value and take single quotes. So the body is
+    read as the one element of an array and as the one value of an object: whatever follows it
+    breaks at least one of the two. Repeated keys are allowed.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", strict)
+    held = F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), "b map<string,string>", strict)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & held["b"].isNotNull(), F.lit(False))
 
 
 def fields_struct(body: Column, fields: Iterable[str]) -> Column:

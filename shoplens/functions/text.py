@@ -12,11 +12,13 @@ TRIM_CHARS = " \t\n\r\x00\x0b"
 # An email address: dot-separated atoms of letters, digits and !#$%&'*+/=?^_`{|}~- before the
 # '@'; a domain of two or more dot-separated labels of letters, digits and inner hyphens.
 _ATOM = r"[A-Za-z0-9!#$%&'*+/=?^_`{|}~-]+"
+# Ends a pattern where the text ends; "$" would also match before a final line break.
+_END = r"(?![\s\S])"
 _LABEL = r"[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?"
-EMAIL_PATTERN = rf"^{_ATOM}(\.{_ATOM})*@{_LABEL}(\.{_LABEL})+$"
+EMAIL_PATTERN = rf"^{_ATOM}(\.{_ATOM})*@{_LABEL}(\.{_LABEL})+{_END}"
 
 # A loose address used to accept login attempts: something@something, no white space inside.
-LOGIN_EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+$"
+LOGIN_EMAIL_PATTERN = rf"^[^\s@]+@[^\s@]+{_END}"
 
 # A numeric string: optional sign, digits with an optional fraction (or a bare fraction), an
 # optional exponent, surrounding white space allowed.
@@ -42,9 +44,19 @@ def is_numeric_text(c: Column) -> Column:
 
 
 def integer_of(c: Column) -> Column:
-    """A numeric string truncated toward zero (``'2.7'`` -> 2); NULL when not numeric or out of range."""
-    d = trim_ws(c).try_cast("double")
-    return F.when(is_numeric_text(c) & (F.abs(d) < F.lit(9.2e18)), d.try_cast("bigint"))
+    """A numeric string truncated toward zero (``'2.7'`` -> 2); NULL when not numeric.
+
+    Beyond the BIGINT range it is the range's end, so that comparisons still come out right.
+    """
+    text = trim_ws(c)
+    whole = text.try_cast("decimal(38,18)").try_cast("bigint")
+    end = F.when(text.try_cast("double") < 0, F.lit(-(2**63))).otherwise(F.lit(2**63 - 1))
+    return F.when(is_numeric_text(c), F.coalesce(whole, F.when(F.abs(text.try_cast("double")) < 1, F.lit(0)).otherwise(end)))
+
+
+def fits_int(c: Column) -> Column:
+    """Whether a numeric string's whole part can be stored as INT (true for NULL and other text)."""
+    return F.coalesce(integer_of(c).between(-(2**31), 2**31 - 1), F.lit(True))
 
 
 def is_blank(c: Column) -> Column:

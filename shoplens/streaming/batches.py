@@ -30,9 +30,10 @@ def read_table(spark: SparkSession, root: str, table: str, schema: T.StructType,
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
         df = spark.read.schema(full).option("basePath", path).parquet(path)
-    except AnalysisException:
-        # No batch has written this table yet.
-        return spark.createDataFrame([], full)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)  # no batch has written this table yet
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
     return df

@@ -37,6 +37,7 @@ from shoplens.operators.folds import allocate_stock
 from shoplens.operators.payments import (
     TEST_WEBHOOK_SECRET, classify_webhooks, first_payment_by_reference, reconcile_verifications,
 )
+from shoplens.sources.requests import commands
 from shoplens.sources.tables import checkpoint_dir
 from shoplens.streaming import batches
 from shoplens.streaming.request_ingest import request_stream
@@ -50,7 +51,8 @@ SETTLEMENT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("settled_at", T.TimestampNTZType()),
     T.StructField("address", T.StringType()), T.StructField("city", T.StringType()),
     T.StructField("state", T.StringType()), T.StructField("country", T.StringType()),
-    T.StructField("notes", T.StringType()),
+    T.StructField("notes", T.StringType()), T.StructField("logged_at", T.TimestampNTZType()),
+    T.StructField("event_data", T.StringType()),
 ])
 LINE_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("product_id", T.LongType()),
@@ -81,11 +83,14 @@ def _candidates(batch: DataFrame, payments: DataFrame, secret: str, lookup: Data
                 F.col("pay.amount").alias("paid_amount")]
     hooks = classify_webhooks(batch, payments, secret, lookup).filter(F.col("outcome") == "settle").select(
         *CANDIDATE_FIELDS, *pay_cols)
+    sent = commands(batch, "webhook").select("request_id", F.get_json_object("body", "$.data").alias("event_data"))
+    hooks = hooks.join(sent, "request_id", "left")
     if not include_verifies:
         return hooks
     calls = reconcile_verifications(batch, payments).filter(F.col("outcome") == "settle").select(
         *CANDIDATE_FIELDS, *pay_cols)
-    return hooks.unionByName(calls)
+    replies = commands(batch, "verify").select("request_id", F.get_json_object("upstream_reply", "$.data").alias("event_data"))
+    return hooks.unionByName(calls.join(replies, "request_id", "left"))
 
 
 def settle_batch(
@@ -117,6 +122,7 @@ def settle_batch(
         (F.col("paid_amount") != F.col("total").cast("decimal(12,2)")).alias("amount_mismatch"),
         F.coalesce(F.col("channel"), F.lit("card")).alias("payment_method"),
         F.col("order_id").cast("bigint").alias("order_id"), "request_id", F.col("requested_at").alias("settled_at"),
+        "logged_at", "event_data",
     )
     pay_rows = payments.select(F.col("id").alias("payment_id"), "address", "city", "state", "country", "notes")
     settled = settled.join(pay_rows, "payment_id", "left")
@@ -129,8 +135,8 @@ def settle_batch(
     stock = products.select(F.col("id").alias("product_id"), "stock").join(taken, "product_id", "left").select(
         "product_id", (F.col("stock") - F.coalesce("__taken", F.lit(0))).alias("stock")
     )
-    order_lines = lines.join(settled.select("user_id", "order_id", "request_id", "settled_at"), "user_id", "inner")
-    allocated = allocate_stock(order_lines, stock, [F.col("order_id"), F.col("cart_id")])
+    order_lines = lines.join(settled.select("user_id", "order_id", "request_id", "settled_at", "logged_at"), "user_id", "inner")
+    allocated = allocate_stock(order_lines, stock, [F.col("logged_at"), F.col("request_id"), F.col("cart_id")])
     batches.write_batch(
         allocated.select("order_id", "product_id", "quantity", "stock_applied", "name", "price",
                          line_amount(F.col("price"), F.col("quantity")).cast("decimal(12,2)").alias("subtotal"), "cart_id"),
@@ -151,7 +157,7 @@ def payment_updates(spark: SparkSession, out_dir: str) -> DataFrame:
     """Payment rows marked successful by settlements, with their new order."""
     return batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA).select(
         "payment_id", "order_id", F.lit("success").alias("status"), F.col("settled_at").alias("paid_at"),
-        "request_id", "payment_method",
+        "request_id", "payment_method", F.col("event_data").alias("gateway_response"),
     )
 
 
@@ -186,7 +192,7 @@ def run_settlement(
     wanted = (F.col("http_method") == "POST") & (F.col("path") == "/api/checkout/webhook")
     if include_verifies:
         wanted = wanted | ((F.col("http_method") == "GET") & F.col("path").startswith("/api/checkout/verify/"))
-    stream = request_stream(spark, feed_dir, max_files_per_trigger).filter(wanted)
+    stream = request_stream(spark, feed_dir, max_files_per_trigger, wanted)
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", os.path.join(checkpoint, "settlement"))

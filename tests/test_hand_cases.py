@@ -9,9 +9,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import accounts, baskets, cart, catalog, category_commands, commands, reports
+from shoplens.functions.jsonbody import is_object
+from shoplens.functions.text import integer_of, is_blank, is_email
+from shoplens.operators import accounts, baskets, cart, catalog, category_commands, commands, products, reports
 from shoplens.schemas import TABLES
-from shoplens.functions.text import is_blank
 
 T0 = dt.datetime(2024, 12, 10, 9, 0)
 
@@ -160,3 +161,60 @@ def test_every_request_gets_one_outcome(spark):
     ]), 30))
     out, _ = commands.apply_wishlist_commands(api, table(spark, "wishlist", []), prods)
     assert out.count() == 30 and out.select("request_id").distinct().count() == 30
+
+
+def test_only_one_whole_json_object_is_a_body(spark):
+    cases = {'{"a":1}': True, ' {"a":null} ': True, "{}": True, '{"a":1,"a":2}': True, "{'a':1}": False, '{"a":1} xyz': False,
+             '{"a":1}}': False, '{"a":1}]xyz': False, '{"a":1},{"b":2}': False, "null": False, "[1]": False, "": False, None: False}
+    rows = spark.createDataFrame([(c,) for c in cases], "body string")
+    assert {r.body: r.ok for r in rows.select("body", is_object(F.col("body")).alias("ok")).collect()} == cases
+
+
+def test_integers_are_exact_and_end_at_the_range(spark):
+    cases = {"9007199254740993": 9007199254740993, "-2.7": -2, "1e30": 2**63 - 1, "-1e30": -(2**63), "1e-30": 0, "two": None, None: None}
+    rows = spark.createDataFrame([(c,) for c in cases], "v string")
+    assert {r.v: r.n for r in rows.select("v", integer_of(F.col("v")).alias("n")).collect()} == cases
+
+
+def test_an_email_ends_where_the_text_ends(spark):
+    rows = spark.createDataFrame([("a@x.test",), ("a@x.test\n",)], "v string")
+    assert [r.ok for r in rows.select(is_email(F.col("v")).alias("ok")).collect()] == [True, False]
+
+
+def test_a_huge_quantity_is_above_stock(spark):
+    prods = table(spark, "products", [product(1)])
+    api = requests(spark, *[("POST", "/api/cart/add", 5, {"product_id": 1, "quantity": q}) for q in (3000000000, "1e30", 2)])
+    out, _ = cart.apply_cart_commands(api, table(spark, "cart", []), prods)
+    assert codes(out) == [400, 400, 200]
+
+
+def test_patches_rename_back_and_set_flash(spark):
+    prods = table(spark, "products", [product(1, category_id=1, name="Alpha", slug="alpha"), product(2, category_id=1)])
+    cats = table(spark, "categories", [{"id": 1, "name": "Root", "slug": "root", "created_at": T0}])
+    api = requests(spark, ("PUT", "/api/products/1", 1, {"name": "Beta"}), ("PUT", "/api/products/1", 1, {"name": "Alpha"}),
+                   ("PUT", "/api/products/2", 1, {"is_flash": True}), ("PUT", "/api/products/2", 1, {"stock": 3000000000}))
+    out, after = products.patch_products(api, prods, cats)
+    assert codes(out) == [200, 200, 200, 400]
+    got = {r.id: r for r in after.collect()}
+    assert (got[1].name, got[1].slug) == ("Alpha", "alpha-1")  # stored slugs stay taken
+    assert (got[2].is_flash, got[2].stock) == (1, 5)
+
+
+def test_a_provider_id_of_this_run_comes_before_a_stored_email(spark):
+    stored = table(spark, "users", [{"id": 4, "email": "old@x.test", "status": "active", "role": "user", "is_active": 1}])
+    api = requests(spark, ("POST", "/api/auth/google", None, None), ("POST", "/api/auth/google", None, None))
+    claim = F.when(F.col("request_id") == 1, "new@x.test").otherwise("old@x.test")
+    reply = F.to_json(F.struct(F.lit("S1").alias("sub"), claim.alias("email"), F.lit("true").alias("email_verified")))
+    out, _ = accounts.resolve_google_sign_ins(api.withColumn("upstream_reply", reply), stored)
+    assert [(r.outcome, r.user_id) for r in out.orderBy("request_id").collect()] == [("created", 5), ("matched_provider", 5)]
+
+
+def test_admin_sign_ins_are_in_the_activity_log(spark):
+    staff = table(spark, "users", [{"id": 7, "first_name": "Ada", "email": "ada@x.test", "status": "active", "role": "admin", "is_active": 1}])
+    api = requests(spark, ("POST", "/api/admin/login", None, {"email": " ADA@x.test", "password": "[redacted]"}),
+                   ("POST", "/api/admin/login", None, {"email": "no@x.test", "password": "[redacted]"}), ("POST", "/api/admin/users/9/ban", 7, None))
+    log = accounts.audit_admin_actions(api, staff)
+    assert [(r.admin_id, r.action, r.resource_id) for r in log.orderBy("request_id").collect()] == [
+        (7, "admin_login", 7), (0, "failed_login_attempt", None), (7, "ban_user", 9)]
+    page = accounts.activity_log_page(log, staff).orderBy("position").collect()
+    assert [(r.id, r.first_name, r.total) for r in page] == [(3, "Ada", 3), (1, "Ada", 3)]
