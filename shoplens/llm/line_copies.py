@@ -32,7 +32,7 @@ def _without(text: str, start: Column, length: Column) -> Column:
 def _shared(keys: DataFrame, *kept: str) -> DataFrame:
     """The rows whose ``key`` also belongs to another line."""
     both = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    return keys.join(cut(both.select("key")), "key").select("node", *kept).distinct()
+    return keys.join(small_side(both.select("key"), 1_000_000), "key").select("node", *kept).distinct()
 
 
 def _windows(chars: Column, start: Column, length: Column, longer: Column) -> Column:
@@ -59,11 +59,11 @@ def line_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lea
     for longer in (zero, one):
         middle = F.floor((n - longer) / 2)
         halves += [_windows(n, zero, middle, longer), _windows(n, middle, n - longer - middle, longer)]
-    found = lines.select("node", "content", F.explode(F.array(*halves)).alias("w")).select(
-        "node", "w", F.xxhash64("w.base", "w.length", _without("content", F.col("w.start"), F.col("w.length") + F.col("w.longer"))).alias("key")
-    )
-    found = small_side(_shared(found, "w").groupBy("node").agg(F.collect_set("w").alias("ws")), 500_000)
+    keys = [F.xxhash64(w["base"], w["length"], _without("content", w["start"], w["length"] + w["longer"])) for w in halves]
+    found = lines.select("node", F.posexplode(F.array(*keys)).alias("half", "key"))
+    found = small_side(_shared(found, "half").groupBy("node").agg(F.collect_set("half").alias("halves")), 500_000)
     texts = lines.join(found, "node").join(first, "node").where(F.col("first").eqNullSafe(place))
+    texts = texts.withColumn("ws", F.transform("halves", lambda half: F.get(F.array(*halves), half)))
     texts = cut(texts.select("node", "content", "chars", "ws").dropDuplicates(["node"]))
     open_windows = texts.select("node", F.explode("ws").alias("w"))
     while (open_windows.agg(F.max("w.length")).first()[0] or 0) > WINDOW:
@@ -114,7 +114,7 @@ def drop_line_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     copies = line_copies(docs, doc_id, text, least_chars)
     gone = copies.groupBy(F.col(doc_id).alias("gone_id"), "text_key").agg(F.collect_set("line").alias("gone"))
-    d, g = docs.drop("n_dropped").alias("d"), small_side(gone).alias("g")
+    d, g = docs.drop("n_dropped").alias("d"), cut(gone).alias("g")
     rows = d.join(g, F.col(f"d.{doc_id}").eqNullSafe(F.col("g.gone_id")) & (F.xxhash64(F.col(f"d.{text}")) == F.col("g.text_key")), "left")
     kept = F.array_join(F.filter(F.split(F.col(f"d.{text}"), "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
     cleaned = F.when(F.col("gone").isNull(), F.col(f"d.{text}")).otherwise(kept)
