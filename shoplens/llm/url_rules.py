@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import cut
+from shoplens.llm.tables import cut, small_side
 
 TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -68,12 +68,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow",
     urls = pages.select(host(url).alias("host"), path(url).alias("path")).where("host != ''").distinct()
     tokens = F.array_distinct(F.regexp_extract_all(F.translate(F.concat("host", "path"), _UPPER, _LOWER), F.lit(TOKEN), F.lit(0)))
     spread = urls.select("host", "path", F.explode(tokens).alias("token"))
-    literal = spark.createDataFrame([(t,) for t in {t for r in rules for t in r.tokens}], "token string")
+    literal = small_side(spark.createDataFrame([(t,) for t in {t for r in rules for t in r.tokens}], "token string"))
     held = dict(spread.join(literal, "token").groupBy("token").count().collect())  # a row per rule token at most
-    index = spark.createDataFrame(
+    index = small_side(spark.createDataFrame(
         [(r.name, r.verdict, r.pattern, r.rank, min(r.tokens, key=lambda t: (held.get(t, 0), t))) for r in rules],
         "rule string, verdict string, pattern string, rank int, token string",
-    )
+    ))
     matching = spread.join(index, "token").where(F.regexp_like(F.concat("host", "path"), F.col("pattern")))
     best = matching.groupBy("host", "path").agg(
         F.max(F.struct("rank", "rule", "verdict")).alias("best")
