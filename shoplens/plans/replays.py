@@ -41,10 +41,14 @@ def replay_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     out["wishlist_commands/outcomes"], out["wishlist_commands/wishlist"] = commands.apply_wishlist_commands(
         api, t.wishlist, t.products)
 
-    for table, df in commands.place_orders(api, t.cart, t.products, t.shop_orders).items():
+    placed = commands.place_orders(
+        api, t.cart, t.products, t.shop_orders, t.order_items, t.payments, t.order_status_history)
+    for table, df in placed.items():
         out[f"place_orders/{table}"] = df
-    out["initiate_card_payments/outcomes"], out["initiate_card_payments/payments"] = payments.initiate_card_payments(
-        api, t.cart, t.products)
+    asked, intents = payments.initiate_card_payments(api, t.cart, t.products, t.payments)
+    out["initiate_card_payments/outcomes"] = asked
+    out["initiate_card_payments/payments"] = intents.select(*t.payments.columns)
+    out["initiate_card_payments/gateway_requests"] = payments.gateway_requests(intents)
 
     status, next_orders, history = commands.apply_order_commands(api, t.shop_orders, t.order_status_history)
     out["order_commands/outcomes"], out["order_commands/shop_orders"] = status, next_orders

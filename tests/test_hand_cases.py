@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.jsonbody import is_object
 from shoplens.functions.text import integer_of, is_blank, is_email
 from shoplens.operators import accounts, baskets, cart, catalog, category_commands, commands, products, reports
+from shoplens.operators.slugs import assign_slugs
 from shoplens.schemas import TABLES
 
 T0 = dt.datetime(2024, 12, 10, 9, 0)
@@ -218,3 +219,22 @@ def test_admin_sign_ins_are_in_the_activity_log(spark):
         (7, "admin_login", 7), (0, "failed_login_attempt", None), (7, "ban_user", 9)]
     page = accounts.activity_log_page(log, staff).orderBy("position").collect()
     assert [(r.id, r.first_name, r.total) for r in page] == [(3, "Ada", 3), (1, "Ada", 3)]
+
+
+def test_a_patch_that_mends_an_invalid_row_lets_later_ones_pass(spark):
+    prods = table(spark, "products", [product(1, category_id=99)])  # the category is gone
+    cats = table(spark, "categories", [{"id": 1, "name": "Root", "slug": "root", "created_at": T0}])
+    sent = [{"stock": 3}, {"category_id": 1, "price": "x"}, {"category_id": "1"}, {"stock": None}, {"stock": "-0.5"}, {"price": "7.50"}]
+    api = requests(spark, *[("PUT", "/api/products/1", 1, body) for body in sent], ("PUT", "/api/products/2", 1, {"stock": 1}))
+    out, after = products.patch_products(api, prods, cats)
+    assert codes(out) == [400, 400, 200, 200, 400, 200, 404]
+    row = after.first()
+    assert (row.category_id, row.stock, row.price) == (1, None, Decimal("7.50"))
+
+
+def test_one_wanted_name_with_a_competing_base(spark):
+    """Many requests for one slug are served quickly, also when another base shares its suffixes."""
+    wanted = spark.range(1, 20001).select(F.col("id").alias("request_id"), F.when(F.col("id") == 2, "a-1").otherwise("a").alias("base"))
+    got = {r.request_id: r.slug for r in assign_slugs(wanted, spark.createDataFrame([("a",)], "slug string")).collect()}
+    assert (got[1], got[2], got[3], got[20000]) == ("a-1", "a-1-1", "a-2", "a-19999")
+    assert len(set(got.values())) == 20000

@@ -40,10 +40,24 @@ def test_publish_replays_writes_a_complete_version(spark, sf_tiny):
     base = publish_replays(spark, sf_tiny, out, "1")
     assert os.path.isdir(os.path.join(base, "_PUBLISHED"))
     cart = spark.read.parquet(os.path.join(base, "cart_commands", "cart.parquet"))
-    assert cart.count() >= 0
+    assert cart.count() == cart.select("id").distinct().count() > 0
     outcomes = spark.read.parquet(os.path.join(base, "place_orders", "outcomes.parquet"))
     assert set(r.code for r in outcomes.collect()) <= {201, 400}
 
+    # New rows have every declared column and ids that no stored or other new row has.
+    new = {
+        "shop_orders": ["place_orders/orders"], "order_items": ["place_orders/order_items"],
+        "order_status_history": ["place_orders/order_status_history"],
+        "payments": ["place_orders/payments", "initiate_card_payments/payments"],
+    }
+    for name, parts in new.items():
+        rows = read_table(spark, sf_tiny, name)
+        stored = rows.count()
+        for part in parts:
+            added = spark.read.parquet(os.path.join(base, f"{part}.parquet"))
+            rows = rows.unionByName(added.select(*rows.columns))
+        assert rows.count() == rows.select("id").distinct().count() > stored, name
+
 
 def test_clean_snapshots_partition_the_input(spark, odd_dir):
     from shoplens.plans.quality import publish_clean_snapshots
