@@ -79,20 +79,23 @@ def category_product_counts(categories: DataFrame, products: DataFrame) -> DataF
         .groupBy(F.col("category_id").alias("id"))
         .agg(F.count(F.lit(1)).alias("product_count"))
     )
-    rows = categories_with_parent(categories).select("id", "name", "parent_id", "parent_name")
+    rows = with_parent_name(categories.select("id", "name", "parent_id"))
     return rows.join(counts, "id", "left").select(
-        "id", "name", "parent_id", "parent_name", F.coalesce("product_count", F.lit(0)).cast("bigint").alias("product_count")
+        "id", "name", "parent_id", F.when(~is_root(F.col("parent_id")), F.col("parent_name")).alias("parent_name"),
+        F.coalesce("product_count", F.lit(0)).cast("bigint").alias("product_count"),
     )
 
 
 def category_sales_rollup(categories: DataFrame, products: DataFrame, order_items: DataFrame) -> DataFrame:
     """Units and revenue of order lines per category, own and including all descendants."""
     tree = category_tree(categories)
-    line_cat = order_items.join(
-        products.select(F.col("id").alias("product_id"), "category_id"), "product_id", "inner"
-    ).filter(F.col("category_id").isNotNull())
-    own = line_cat.groupBy(F.col("category_id").alias("id")).agg(
-        F.sum("quantity").cast("bigint").alias("own_units"), sum_money(F.col("subtotal")).alias("own_revenue")
+    # Lines are summed per product before the join, so a best-seller is one row of it.
+    sold = order_items.groupBy("product_id").agg(
+        F.sum("quantity").alias("units"), sum_money(F.col("subtotal")).alias("revenue")
+    )
+    categorised = products.filter(F.col("category_id").isNotNull()).select(F.col("id").alias("product_id"), "category_id")
+    own = sold.join(categorised, "product_id").groupBy(F.col("category_id").alias("id")).agg(
+        F.sum("units").cast("bigint").alias("own_units"), F.sum("revenue").cast(SUM_MONEY).alias("own_revenue")
     )
     tree_own = tree.select("id", "name", "depth", "path").join(own, "id", "left").select(
         "id", "name", "depth", "path",

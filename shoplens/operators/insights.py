@@ -16,7 +16,7 @@ from shoplens.functions.money import SUM_MONEY
 from shoplens.functions.times import epoch_micros, wall_time
 from shoplens.operators.baskets import priced_lines
 from shoplens.operators.reports import month_of
-from shoplens.sources.requests import classify, distinct_requests
+from shoplens.sources.requests import classify
 
 AS_OF = dt.datetime(2025, 1, 1)
 
@@ -77,17 +77,23 @@ def endpoint_traffic_daily(api_requests: DataFrame, rsd: float = 0.01, accuracy:
     ``callers`` is a HyperLogLog++ estimate of distinct signed-in users; ``delay_p50_s`` and
     ``delay_p95_s`` are approximate percentiles of logged_at - requested_at in seconds.
     """
-    day = F.to_date(F.col("requested_at")).alias("day")
-    raw = classify(api_requests).groupBy(day, "endpoint").agg(F.count(F.lit(1)).alias("__copies"))
     delay = epoch_micros(F.col("logged_at")) - epoch_micros(F.col("requested_at"))
-    distinct = classify(distinct_requests(api_requests)).withColumn("__delay", delay / F.lit(1_000_000.0))
-    agg = distinct.groupBy(day, "endpoint").agg(
+    rows = classify(api_requests).select(
+        "request_id", F.to_date(F.col("requested_at")).alias("day"), "endpoint", "body_ok", "user_id",
+        (delay / F.lit(1_000_000.0)).alias("__delay"),
+    )
+    # One pass over the log: copies are counted while they are dropped, without their bodies.
+    distinct = rows.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("__copies"), *[F.any_value(c).alias(c) for c in rows.columns if c != "request_id"]
+    )
+    agg = distinct.groupBy("day", "endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
+        F.sum("__copies").alias("__copies"),
         F.count_if(~F.col("body_ok")).cast("bigint").alias("bad_bodies"),
         F.approx_count_distinct("user_id", rsd).alias("callers"),
         F.percentile_approx("__delay", [0.5, 0.95], accuracy).alias("__q"),
     )
-    return agg.join(raw, ["day", "endpoint"]).select(
+    return agg.select(
         "day", "endpoint", "requests", (F.col("__copies") - F.col("requests")).alias("replays"), "bad_bodies",
         "callers", F.col("__q")[0].alias("delay_p50_s"), F.col("__q")[1].alias("delay_p95_s"),
     )

@@ -101,9 +101,12 @@ def commands(api_requests: DataFrame, *endpoints: str) -> DataFrame:
 
 
 def typed_commands(api_requests: DataFrame) -> DataFrame:
-    """The ingest result: request_id, endpoint, target, user_id, requested_at, body_ok."""
-    return classify(distinct_requests(api_requests)).select(
-        "request_id", "endpoint", "target", "user_id", "requested_at", "body_ok"
+    """The ingest result: request_id, endpoint, target, user_id, requested_at, body_ok.
+
+    Bodies are judged before copies are dropped, so they are never shuffled.
+    """
+    return distinct_requests(
+        classify(api_requests).select("request_id", "endpoint", "target", "user_id", "requested_at", "body_ok")
     )
 
 
