@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import insights
+from shoplens.plans.commands import ROUTED_REQUESTS_CTE
 from shoplens.sources.tables import Tables
 
 
@@ -24,6 +25,23 @@ def endpoint_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
     return insights.endpoint_traffic_daily(Tables(spark, root).api_requests)
 
 
+def order_flow_times(spark: SparkSession, root: str) -> DataFrame:
+    """How orders move from status to status, and how long each move takes."""
+    return insights.order_flow_times(Tables(spark, root).order_status_history)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products most often bought in the same order as each product."""
+    t = Tables(spark, root)
+    return insights.bought_together(t.order_items, t.products)
+
+
+def shopping_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of signed-in users, cut at half an hour of silence, with what they led to."""
+    t = Tables(spark, root)
+    return insights.shopping_sessions(t.api_requests, t.cart, t.products)
+
+
 ABANDONED_CARTS_SQL = """
 WITH l AS (
   SELECT c.user_id, count(*) AS line_count, CAST(sum(p.price * c.quantity) AS DECIMAL(22,2)) AS cart_value,
@@ -51,3 +69,62 @@ SELECT cohort, count(*) AS customers, count(*) FILTER (WHERE rep) AS repeat_cust
        round(count(*) FILTER (WHERE rep) / count(*), 4) AS repeat_rate
 FROM b GROUP BY cohort
 """
+
+ORDER_FLOW_TIMES_SQL = """
+WITH m AS (
+  SELECT order_id, status AS from_status, lead(status) OVER w AS to_status,
+         epoch_us(lead(created_at) OVER w) - epoch_us(created_at) AS us
+  FROM order_status_history WINDOW w AS (PARTITION BY order_id ORDER BY created_at, id)
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY from_status, to_status ORDER BY us) AS k,
+         count(*) OVER (PARTITION BY from_status, to_status) AS n
+  FROM m WHERE us IS NOT NULL
+)
+SELECT from_status, to_status, count(*) AS moves, count(DISTINCT order_id) AS orders,
+       CAST(min(us) FILTER (WHERE 2 * k >= n) AS DECIMAL(20,0)) / 1000000 AS median_seconds,
+       CAST(min(us) FILTER (WHERE 10 * k >= 9 * n) AS DECIMAL(20,0)) / 1000000 AS p90_seconds
+FROM r GROUP BY from_status, to_status
+"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (
+  SELECT DISTINCT i.order_id, p.id, p.is_active IS NOT DISTINCT FROM 'active' AS active
+  FROM order_items i JOIN products p ON p.id = i.product_id
+),
+s AS (SELECT id, count(*) AS n FROM b GROUP BY id),
+p AS (
+  SELECT x.id AS product_id, y.id AS related_id, count(*) AS baskets_together
+  FROM b x JOIN b y ON y.order_id = x.order_id AND y.id <> x.id AND y.active GROUP BY ALL
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY baskets_together DESC, related_id) AS position FROM p)
+SELECT r.*, a.n AS product_baskets, c.n AS related_baskets
+FROM r JOIN s a ON a.id = r.product_id JOIN s c ON c.id = r.related_id WHERE position <= 10
+"""
+
+SHOPPING_SESSIONS_SQL = f"""
+WITH {ROUTED_REQUESTS_CTE},
+placed AS (
+  SELECT min(request_id) AS request_id FROM routed
+  WHERE endpoint IN ('order_create', 'checkout_cash') AND is_obj
+    AND coalesce(json_extract_string(try_cast(body AS JSON), '$.address'), '') <> ''
+    AND coalesce(json_extract_string(try_cast(body AS JSON), '$.city'), '') <> ''
+    AND coalesce(json_extract_string(try_cast(body AS JSON), '$.state'), '') <> ''
+    AND coalesce(json_extract_string(try_cast(body AS JSON), '$.country'), '') <> ''
+    AND user_id IN (SELECT c.user_id FROM cart c JOIN products p ON p.id = c.product_id)
+  GROUP BY user_id
+),
+o AS (
+  SELECT *, CASE WHEN requested_at > lag(requested_at) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS opens
+  FROM routed WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY requested_at, request_id)
+),
+n AS (
+  SELECT *, 1 + sum(opens) OVER (PARTITION BY user_id ORDER BY requested_at, request_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM o
+)
+SELECT user_id, session, min(requested_at) AS started_at, max(requested_at) AS ended_at, count(*) AS requests,
+       count(*) FILTER (WHERE endpoint = 'cart_add') AS cart_adds,
+       count(*) FILTER (WHERE endpoint IN ('order_create', 'checkout_cash', 'checkout_initiate')) AS checkouts,
+       count(*) FILTER (WHERE request_id IN (SELECT request_id FROM placed)) AS orders
+FROM n GROUP BY user_id, session
+"""

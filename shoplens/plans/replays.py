@@ -23,15 +23,17 @@ def replay_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
     touched, next_users = accounts.apply_user_actions(api, t.users)
     out["user_actions/outcomes"], out["user_actions/users"] = touched, next_users
-    out["register_accounts/outcomes"], out["register_accounts/new_users"] = accounts.register_accounts(api, t.users)
-    out["google_sign_ins/outcomes"], out["google_sign_ins/new_users"] = accounts.resolve_google_sign_ins(api, t.users)
+    out["register_accounts/outcomes"], signed_up = accounts.register_accounts(api, t.users)
+    out["register_accounts/users"] = t.users.unionByName(signed_up)
+    out["google_sign_ins/outcomes"], signed_in = accounts.resolve_google_sign_ins(api, t.users)
+    out["google_sign_ins/users"] = t.users.unionByName(signed_in)
     out["admin_logs/rows"] = accounts.audit_admin_actions(api, t.users)
     out["logins/users"] = accounts.record_logins(api, t.users)
 
     out["upsert_categories/outcomes"], out["upsert_categories/categories"] = category_commands.upsert_categories(
         api, t.categories)
-    out["create_products/outcomes"], out["create_products/new_products"] = products.create_products(
-        api, t.products, t.categories)
+    out["create_products/outcomes"], created = products.create_products(api, t.products, t.categories)
+    out["create_products/products"] = t.products.unionByName(created.select(*t.products.columns))
     out["patch_products/outcomes"], out["patch_products/products"] = products.patch_products(api, t.products, t.categories)
     deleted, next_products, next_categories = commands.delete_catalog_rows(api, t.products, t.categories)
     out["delete_catalog_rows/outcomes"] = deleted

@@ -253,7 +253,7 @@ def login_attempts(api, users):
 
 def register(api, users):
     taken = {norm_email(e) for e in users["email"]}
-    next_id = int(users["id"].max())
+    highest = int(users["id"].max())
     out = {}
     for r in requests(api, "register"):
         b = parse_object(r["body"])
@@ -269,8 +269,7 @@ def register(api, users):
             out[r["request_id"]] = (409, None)
         else:
             taken.add(norm_email(as_text(b["email"])))
-            next_id += 1
-            out[r["request_id"]] = (201, next_id)
+            out[r["request_id"]] = (201, highest + r["request_id"])
     return out
 
 
@@ -485,7 +484,7 @@ def google_sign_ins(api, users):
         {"id": int(u.id), "sub": nn(u.google_id), "email": norm_email(u.email), "status": u.status}
         for u in users.sort_values("id").itertuples()
     ]
-    next_id = int(users["id"].max())
+    highest = int(users["id"].max())
     out = {}
     for r in requests(api, "google_login"):
         c = parse_object(r["upstream_reply"])
@@ -503,7 +502,7 @@ def google_sign_ins(api, users):
             hit = next((a for a in accts if a["email"] == norm_email(email)), None)
             kind = "matched_email"
         if hit is None:
-            next_id += 1
+            next_id = highest + r["request_id"]
             accts.append({"id": next_id, "sub": sub, "email": norm_email(email), "status": "active"})
             out[r["request_id"]] = ("created", next_id)
         elif hit["status"] == "banned":

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.jsonbody import is_object
 from shoplens.functions.text import integer_of, is_blank, is_email
-from shoplens.operators import accounts, baskets, cart, catalog, category_commands, commands, products, reports
+from shoplens.operators import account_merge, accounts, baskets, cart, catalog, category_commands, commands, products, reports
 from shoplens.operators.slugs import assign_slugs
 from shoplens.schemas import TABLES
 
@@ -238,3 +238,39 @@ def test_one_wanted_name_with_a_competing_base(spark):
     got = {r.request_id: r.slug for r in assign_slugs(wanted, spark.createDataFrame([("a",)], "slug string")).collect()}
     assert (got[1], got[2], got[3], got[20000]) == ("a-1", "a-1-1", "a-2", "a-19999")
     assert len(set(got.values())) == 20000
+
+
+def test_dashboards_show_the_figures_of_a_small_shop(spark):
+    """Made-up shop: two customers and an admin, three orders (one of a missing user), two products."""
+    users = table(spark, "users", [
+        {"id": i, "first_name": n, "last_name": "X", "email": f"{n}@x.test", "role": role, "created_at": T0}
+        for i, n, role in ((1, "ann", "user"), (2, "bob", "user"), (3, "cat", "admin"))])
+    orders = table(spark, "shop_orders", [
+        {"id": i, "user_id": u, "total": Decimal(t), "status": s, "payment_status": p, "created_at": T0 + dt.timedelta(days=d)}
+        for i, u, t, s, p, d in ((1, 1, "10.00", "pending", "paid", 0), (2, 9, "20.00", "shipped", "unpaid", 40), (3, 2, "5.50", "completed", "unpaid", 30))])
+    prods = table(spark, "products", [product(1, stock=9), product(2, stock=1)])
+    items = table(spark, "order_items", [{"id": 1, "order_id": 1, "product_id": 2, "name": "P2", "quantity": 3, "price": Decimal("2.00"), "subtotal": Decimal("6.00")}])
+    row = reports.admin_dashboard(users, orders, prods, items).first()
+    assert (row.total_users, row.total_orders, row.total_products, row.total_revenue, row.pending_orders) == (2, 3, 2, Decimal("15.50"), 1)
+    assert [(r.id, r.first_name) for r in row.recent_orders] == [(3, "bob"), (1, "ann")]
+    assert [(r.id, r.total_sold, r.total_revenue) for r in row.top_products] == [(2, 3, Decimal("6.00")), (1, None, None)]
+    assert [tuple(r) for r in row.sales_by_month] == [("2025-01", 1, Decimal("5.50")), ("2024-12", 1, Decimal("10.00"))]
+    assert [tuple(r) for r in row.user_growth] == [("2024-12", 2)] and [r.id for r in row.low_stock] == [2]
+    row = reports.order_dashboard(orders, users).first()
+    assert (row.total_orders, row.total_revenue, row.pending_orders, row.shipped_orders, row.delivered_orders) == (3, Decimal("35.50"), 1, 1, 0)
+    assert [(r.id, r.first_name) for r in row.recent_orders] == [(2, None), (3, "bob"), (1, "ann")]
+
+
+def test_accounts_of_one_person_are_merged_along_chains(spark):
+    """Made-up accounts: 1 and 2 share an email, 2 and 3 a Google id; 4 is alone and 5 is staff."""
+    users = table(spark, "users", [
+        {"id": i, "email": e, "google_id": g, "role": role}
+        for i, e, g, role in ((1, "a@x.test", None, "user"), (2, " A@x.test", "G", "user"), (3, "c@x.test", "G", "user"), (4, "", "", "user"), (5, "a@x.test", "G", "admin"))])
+    survivors = account_merge.account_survivors(users)
+    assert sorted(tuple(r) for r in survivors.collect()) == [(2, 1), (3, 1)]
+    lines = [{"id": i, "user_id": u, "product_id": p, "quantity": q} for i, u, p, q in ((1, 3, 7, 2), (2, 1, 7, 1), (3, 4, 7, 1), (4, 4, 7, 1))]
+    after = account_merge.merged_tables(
+        survivors, users, table(spark, "shop_orders", [{"id": 1, "user_id": 2}]), table(spark, "payments", []), table(spark, "cart", lines), table(spark, "wishlist", lines))
+    assert sorted((r.id, r.user_id, r.quantity) for r in after["cart"].collect()) == [(1, 1, 3), (3, 4, 1), (4, 4, 1)]
+    assert sorted((r.id, r.user_id) for r in after["wishlist"].collect()) == [(1, 1), (3, 4), (4, 4)]
+    assert [r.user_id for r in after["shop_orders"].collect()] == [1] and account_merge.account_survivors(after["users"]).isEmpty()

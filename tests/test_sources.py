@@ -87,3 +87,14 @@ def test_schema_check_rejects_missing_and_retyped_columns():
         check_schema("cart", retyped)
     with pytest.raises(ValueError, match="missing column updated_at"):
         check_schema("cart", T.StructType(TABLES["cart"].fields[:-1]))
+
+
+def test_command_tables_hold_their_bodies_fields(spark, sf_tiny):
+    from shoplens.plans.commands import ingest_api_requests, publish_typed_commands
+
+    out = publish_typed_commands(spark, sf_tiny, os.path.join(tempfile.mkdtemp(prefix="run-commands-"), "out"))
+    adds = spark.read.parquet(os.path.join(out, "commands", "cart_add"))
+    assert {"request_id", "user_id", "product_id", "quantity"} <= set(adds.columns) and "body" not in adds.columns
+    expected = ingest_api_requests(spark, sf_tiny)
+    assert adds.count() == expected.filter("endpoint = 'cart_add' and body_ok").count() > 0
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == expected.filter("not body_ok").count()
