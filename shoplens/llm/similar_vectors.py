@@ -1,9 +1,12 @@
-"""Near-copies among embeddings: spherical k-means cells, and blocked cosine products within them.
+"""Near-copies among embeddings: spherical k-means cells, and blocked cosine products between them.
 
-Every vector lives in the cell of its nearest centre. It also visits the cells that a partner at
-the threshold may live in: for two vectors at most a chord apart, the difference of their
-similarities to two centres is bell-shaped, and a cell is visited up to ``SPREAD`` standard
-deviations of it. Residents meet visitors in dense products of bounded blocks, in double precision.
+Every vector lives in the cell of its nearest centre. Two cells are compared unless exact bounds
+rule out any link between them: angles obey the triangle inequality, so a cell whose vectors lie
+within some angle of its centre has no partner farther away than that angle plus the threshold's.
+The same bounds leave single vectors out of a product. No link is lost, however vectors are spread.
+
+Cells are packed into blocks, a row each, and blocks are paired without a shuffle, so vectors aren't
+copied on disk for each cell that they are compared with. Products are in double precision.
 
 Equal vectors are compared once, with their count. Blocks report counts and groups, not pairs.
 """
@@ -20,15 +23,20 @@ from pyspark.sql import functions as F
 from shoplens.llm.linked import pair_roots
 from shoplens.llm.tables import components, cut
 
-SPREAD = 4.5
 BLOCK = 1024
-CELL = 256
+CELL = 1024
+BLOCKS_PER_PART, MOST_PARTS = 8, 256
+ROUNDING = 1e-6  # bounds are this much wider, as angles are rounded
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
     """Rows of a list column scaled to length 1, in double precision."""
     flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    x = flat.reshape(len(vectors), -1) if len(vectors) else np.zeros((0, 1))
+    return _unit_rows(flat.reshape(len(vectors), -1) if len(vectors) else np.zeros((0, 1)))
+
+
+def _unit_rows(x: np.ndarray) -> np.ndarray:
+    x = x.astype(np.float64)
     x = x / np.abs(x).max(1, keepdims=True)  # so that squares neither overflow nor vanish
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
@@ -93,44 +101,72 @@ def _links(vectors: DataFrame, length: int, least_cosine: float, most_sampled: i
     sample = vectors.orderBy(F.xxhash64("node")).select("v").limit(most_sampled).toArrow().column("v").combine_chunks()
     cells = int(min(most_cells, max(1, vectors.count() // CELL), max(1, len(sample) // 8)))
     centres = spherical_means(_unit(sample), cells)
-    apart = np.linalg.norm(centres[:, None] - centres, axis=2)
-    slack = apart * np.sqrt(2 - 2 * least_cosine) * min(1.0, SPREAD / np.sqrt(length))
+    kind = vectors.schema["v"].dataType.simpleString()
+    stored = np.float32 if kind == "array<float>" else np.float64
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = _unit(batch.column("v")) @ centres.T
             home = near.argmax(1)
-            row, cell = np.nonzero(near[np.arange(len(near)), home][:, None] - near <= slack[home])
-            row = pa.array(row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node").take(row), batch.column("copies").take(row), batch.column("v").take(row), pa.array(cell, pa.int32()), pa.array(home[row] == cell)],
-                ["node", "copies", "v", "cell", "resident"],
-            )
-
-    kind = vectors.schema["v"].dataType.simpleString()
-    visits = vectors.select("node", "copies", "v").mapInArrow(place, f"node bigint, copies bigint, v {kind}, cell int, resident boolean")
-    counts = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("visitors"), F.ceil(F.count_if("resident") / BLOCK).alias("residents"))
-    visits = visits.join(F.broadcast(cut(counts)), "cell")  # a row per cell, of which there are at most most_cells
-    number = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(F.col(blocks), F.lit(1)))
-    every = lambda blocks: F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1)
-    met = F.when(F.col("residents") > 0, F.transform(every("residents"), lambda j: F.struct(number("visitors").alias("i"), j.alias("j"), F.lit(False).alias("resident"))))
-    lived = F.when(F.col("resident"), F.transform(every("visitors"), lambda i: F.struct(i.alias("i"), number("residents").alias("j"), F.lit(True).alias("resident"))))
-    empty = F.array().cast("array<struct<i:bigint,j:bigint,resident:boolean>>")
-    sides = F.concat(F.coalesce(met, empty), F.coalesce(lived, empty))
-    blocks = visits.select("node", "copies", "v", "cell", F.inline(sides).alias("i", "j", "resident"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        resident = table.column("resident").to_numpy()
-        x = _unit(table.column("v").chunk(0))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home, pa.int32()), pa.array(near[np.arange(len(near)), home])], ["node", "copies", "v", "cell", "near"])
+
+    homes = cut(vectors.select("node", "copies", "v").mapInArrow(place, f"node bigint, copies bigint, v {kind}, cell int, near double"))
+    sizes = homes.groupBy("cell").agg(F.min("near").alias("least"), F.ceil(F.count("*") / BLOCK).alias("blocks")).collect()
+    # The largest angle between a cell's centre and a vector that links with one of the cell's.
+    reach = np.full(len(centres), -1.0)
+    for cell, least, _ in sizes:
+        reach[cell] = np.arccos(np.clip(least, -1, 1)) + np.arccos(least_cosine) + ROUNDING
+    radius = reach - np.arccos(least_cosine)
+    apart = np.arccos(np.clip(centres @ centres.T, -1, 1))
+    partners = [(cell, blocks, np.flatnonzero(apart[cell] <= reach[cell] + radius).tolist()) for cell, _, blocks in sizes]
+    partners = vectors.sparkSession.createDataFrame(partners, "cell int, blocks bigint, partners array<int>")
+
+    def pack(table: pa.Table) -> pa.Table:
+        v = table.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(stored)
         node, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-        a, b = np.flatnonzero(~resident), np.flatnonzero(resident)
-        linked = x[a] @ x[b].T >= least_cosine
-        linked &= node[a][:, None] != node[b]
-        n = linked @ copies[b]
-        root_a, root_b = pair_roots(linked)
-        both = node[np.concatenate([a, b])]
-        some = np.concatenate([n > 0, linked.any(0)])
-        return pa.table({"node": both[some], "n": np.concatenate([n, np.zeros(len(b), np.int64)])[some], "root": both[np.concatenate([root_a, root_b])][some]})
-
-    return blocks.groupBy("cell", "i", "j").applyInArrow(compare, "node bigint, n bigint, root bigint")
+        packed = {name: pa.array([x.tobytes()], pa.binary()) for name, x in (("node", node), ("copies", copies), ("v", v))}
+        return pa.table({"cell": table.column("cell")[:1], "block": table.column("block")[:1], **packed})
+
+    homes = homes.join(F.broadcast(partners.select("cell", "blocks")), "cell")  # a row per cell, of which there are at most most_cells
+    homes = homes.select("node", "copies", "v", "cell", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    packed = homes.groupBy("cell", "block").applyInArrow(pack, "cell int, block bigint, node binary, copies binary, v binary")
+    packed = cut(packed.join(F.broadcast(partners.select("cell", "partners")), "cell"))
+    parts = int(min(MOST_PARTS, 1 + sum(row.blocks for row in sizes) // BLOCKS_PER_PART))
+    a, b = packed.coalesce(parts).alias("a"), packed.drop("partners").coalesce(parts).alias("b")
+    once = F.struct("a.cell", "a.block") <= F.struct("b.cell", "b.block")
+    pairs = a.join(b.hint("shuffle_replicate_nl"), once & F.array_contains("a.partners", F.col("b.cell")))
+    pairs = pairs.select(*[F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in ("cell", "block", "node", "copies", "v")])
+
+    def within(x: np.ndarray, home: int, cell: int) -> np.ndarray:
+        """Which vectors of one cell may link with vectors of another."""
+        if home == cell:
+            return np.arange(len(x))
+        near, own = x @ centres[cell], x @ centres[home]
+        chord = np.sqrt(2 - 2 * least_cosine) * np.linalg.norm(centres[home] - centres[cell])
+        return np.flatnonzero((near >= np.cos(min(reach[cell], np.pi))) & (own - near <= chord + ROUNDING))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                cell, block = [row[f"cell_{side}"].as_py() for side in "ab"], [row[f"block_{side}"].as_py() for side in "ab"]
+                node, copies, x = [], [], []
+                for side, home, other in (("a", *cell), ("b", *cell[::-1])):
+                    v = _unit_rows(np.frombuffer(row[f"v_{side}"].as_buffer(), stored).reshape(-1, length))
+                    some = within(v, home, other)
+                    x.append(v[some])
+                    node.append(np.frombuffer(row[f"node_{side}"].as_buffer(), np.int64)[some])
+                    copies.append(np.frombuffer(row[f"copies_{side}"].as_buffer(), np.int64)[some])
+                linked = x[0] @ x[1].T >= least_cosine
+                itself = cell[0] == cell[1] and block[0] == block[1]
+                if itself:
+                    np.fill_diagonal(linked, False)
+                    linked |= linked.T
+                if not linked.any():
+                    continue
+                n = np.concatenate([linked @ copies[1], np.zeros(len(x[1]), np.int64) if itself else copies[0] @ linked])
+                both, root = np.concatenate(node), np.concatenate(pair_roots(linked))
+                some = np.concatenate([linked.any(1), linked.any(0)])
+                yield pa.RecordBatch.from_arrays([pa.array(both[some]), pa.array(n[some]), pa.array(both[root][some])], ["node", "n", "root"])
+
+    return pairs.mapInArrow(compare, "node bigint, n bigint, root bigint")

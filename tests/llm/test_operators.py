@@ -92,6 +92,16 @@ def test_similar_vectors_equal_all_pairs(spark):
     assert {i: (r.n_links, r.component_id, r.kept) for i, r in got.items()} == {i: (counts.get(i, 0), root[i], root[i] == i) for i in got}
 
 
+def test_a_dense_topic_that_varies_in_few_directions_keeps_all_links(spark):
+    rng = np.random.default_rng(12)
+    topic = rng.normal(size=64) + 4 * rng.normal(size=(2000, 3)) @ rng.normal(size=(3, 64)) / 8
+    x = np.concatenate([topic, rng.normal(size=(4000, 64))])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in similar_vectors.similar_vectors(df).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert got == {i: int(n) - 1 for i, n in enumerate((unit @ unit.T >= 0.95).sum(1))}
+
+
 def test_the_mix_meets_its_targets(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.randint(1, 400)) for i in range(3000)] + [(9000, "d", 0), (9001, "b", None)]
