@@ -82,16 +82,17 @@ def line_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lea
     places = F.sequence(F.col("w.start"), F.least(F.col("w.start") + F.col("w.length"), F.col("chars") - 1))
     spread = here.select("node", "content", "w.longer", F.explode(places).alias("at"))
     whole = F.xxhash64(F.lit("insertion"), F.concat(F.left("content", F.col("at")), F.substr(F.col("content"), F.col("at") + 2)))
-    variants = spread.select("node", F.when(F.col("longer") == 0, _without("content", F.col("at"), one)).otherwise(whole).alias("key"), F.lit(False).alias("itself"))
-    itself = here.where("w.longer = 0").select("node", F.xxhash64(F.lit("insertion"), "content").alias("key"), F.lit(True).alias("itself"), "w.longer")
-    keyed = cut(variants.withColumn("longer", F.lit(None).cast("int")).union(itself).distinct().drop("longer").join(first, "node"))
+    variants = spread.select("node", F.when(F.col("longer") == 0, _without("content", F.col("at"), one)).otherwise(whole).alias("key"), F.lit(False).alias("itself"), F.col("longer") == 0)
+    itself = here.where("w.longer = 0").select("node", F.xxhash64(F.lit("insertion"), "content").alias("key"), F.lit(True).alias("itself"), F.lit(False))
+    keyed = cut(variants.union(itself).toDF("node", "key", "itself", "replaced").distinct().join(first, "node"))
     earliest = F.min(F.struct("first", "node"))
     best = keyed.groupBy("key").agg(
         earliest.alias("any"), F.min(F.when(F.col("itself"), F.struct("first", "node"))).alias("short"), F.count("*").alias("n")
     ).where("n > 1")
-    # A shorter line is a copy of any line in its key; two longer ones are only copies of the shorter.
+    # Lines that share a replacement's key are copies of each other. In an insertion's key the shorter
+    # line is a copy of any other; two longer ones are only copies of the shorter, if there is one.
     joined = keyed.join(cut(best), "key")
-    earlier = F.when(F.col("short").isNull() | F.col("itself"), F.col("any")).otherwise(F.col("short"))
+    earlier = F.when(F.col("replaced") | F.col("itself"), F.col("any")).otherwise(F.col("short"))
     near = joined.select("node", "first", earlier.alias("e")).where(F.col("e.first") < F.col("first"))
     near = cut(near.groupBy("node").agg(F.min("e").alias("e")))
     a, b = texts.select("node", "content").alias("a"), texts.select("node", "content").alias("b")

@@ -143,6 +143,8 @@ def test_line_copies_equal_brute_force(spark):
         lines = [rng.choice(base) for _ in range(rng.randint(1, 6))]
         rows.append((i, "\n".join(edited(x) if rng.random() < 0.6 else x for x in lines)))
     rows += [(100, None), (101, ""), (102, "short\nshort")]
+    # Made-up template lines whose numbers are often two edits apart but share a shortened form.
+    rows += [(200 + i, f"This is the page with number {n}") for i, n in enumerate([110, 100, 101, 2010, 2100, 1020, 1200, 1002, 1012])]
 
     def one_edit(a: str, b: str) -> bool:
         a, b = sorted((a, b), key=len)
