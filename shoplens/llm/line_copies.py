@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.tables import cut, small_side
 
-LEAST_CHARS = 20
+LEAST_CHARS = 1
 WINDOW = 24
 PARTS = 16
 
@@ -44,12 +44,14 @@ def line_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lea
     """One row per line that repeats an earlier one: doc_id, text_key, line and its first place.
 
     ``line`` counts from 0; ``first_doc_id`` and ``first_line`` tell the earliest line, by document
-    and line, that it equals or is one edit away from. ``distance`` is 0 or 1. Lines of fewer than
-    ``least_chars`` characters are not compared. NULL ids come first; NULL texts have no lines.
+    and line, that it equals or is one edit away from. ``distance`` is 0 or 1. Lines that are
+    empty or all white space are not compared, as they only set paragraphs apart. Lines of fewer than
+    ``least_chars`` characters only count as copies if they are equal. NULL ids come first; NULL texts
+    have no lines.
     """
     split = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
     chars = F.char_length("content")
-    lines = split.withColumn("chars", chars).where(F.col("chars") >= least_chars).withColumn("node", F.xxhash64("content"))
+    lines = split.withColumn("chars", chars).where(F.col("content").rlike(r"\S")).withColumn("node", F.xxhash64("content"))
     place = F.struct("id", "line")
     first = cut(lines.groupBy("node").agg(F.min(place).alias("first")))
 
@@ -60,7 +62,7 @@ def line_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lea
         middle = F.floor((n - longer) / 2)
         halves += [_windows(n, zero, middle, longer), _windows(n, middle, n - longer - middle, longer)]
     keys = [F.xxhash64(w["base"], w["length"], _without("content", w["start"], w["length"] + w["longer"])) for w in halves]
-    found = lines.select("node", F.posexplode(F.array(*keys)).alias("half", "key"))
+    found = lines.where(F.col("chars") >= least_chars).select("node", F.posexplode(F.array(*keys)).alias("half", "key"))
     found = small_side(_shared(found, "half").groupBy("node").agg(F.collect_set("half").alias("halves")), 500_000)
     texts = lines.join(found, "node").join(first, "node").where(F.col("first").eqNullSafe(place))
     texts = texts.withColumn("ws", F.transform("halves", lambda half: F.get(F.array(*halves), half)))

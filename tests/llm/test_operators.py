@@ -142,7 +142,7 @@ def test_line_copies_equal_brute_force(spark):
     for i in range(40):
         lines = [rng.choice(base) for _ in range(rng.randint(1, 6))]
         rows.append((i, "\n".join(edited(x) if rng.random() < 0.6 else x for x in lines)))
-    rows += [(100, None), (101, ""), (102, "short\nshort")]
+    rows += [(100, None), (101, ""), (102, "short\nshort"), (103, "Home\n\n \t\nMenu\n\n \t\nHome\nHomes"), (104, "a\nb\nab\nba\n\u00e9\nMen")]
     # Made-up template lines whose numbers are often two edits apart but share a shortened form.
     rows += [(200 + i, f"This is the page with number {n}") for i, n in enumerate([110, 100, 101, 2010, 2100, 1020, 1200, 1002, 1012])]
 
@@ -151,13 +151,15 @@ def test_line_copies_equal_brute_force(spark):
         i = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
         return a == b or len(b) - len(a) <= 1 and a[i + (len(a) == len(b)) :] == b[i + 1 :]
 
-    lines = [((i, k), x) for i, t in rows for k, x in enumerate((t or "").split("\n")) if len(x) >= 20]
+    lines = [((i, k), x) for i, t in rows for k, x in enumerate((t or "").split("\n")) if x.strip()]
     wanted = {}
     for at, line in lines:
         if earlier := [other for other, x in lines if other < at and one_edit(line, x)]:
             wanted[at] = min(earlier)
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert {(r.doc_id, r.line): (r.first_doc_id, r.first_line) for r in line_copies.line_copies(df).collect()} == wanted
+    equal = {(r.doc_id, r.line) for r in line_copies.line_copies(df.where("doc_id in (102, 103)"), least_chars=20).collect()}
+    assert equal == {(102, 1), (103, 6)}
     cleaned = {r.doc_id: r.text for r in line_copies.drop_line_copies(df).collect()}
     assert cleaned == {i: None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in wanted) for i, t in rows}
 
