@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -182,6 +183,40 @@ def test_the_class_model_beats_word_frequencies_and_sums_to_one(spark):
     assert np.allclose((10**model.transitions).sum(1), 1)
 
 
+def test_words_beyond_the_clustered_ones_have_classes(spark):
+    rng = random.Random(13)
+    texts = [" ".join(f"{side} {side}{rng.randrange(300)}" for side in rng.choices("pq", k=30)) for _ in range(200)]
+    df = spark.createDataFrame([*enumerate(texts), (500, "p unseen q")], "doc_id long, text string")
+    model, counts = class_model.fit_classes(df.where("doc_id < 200"), classes=4, most_clustered=12, most_known=50)
+    table = {r.word: (r.n, r["class"]) for r in counts.collect()}
+
+    def numbers(text: str) -> list[int]:
+        return [w for _, words, _ in class_model.tokens(pa.array([text])) for w in words.view(np.int64).tolist()]
+
+    seen = Counter(w for text in texts for w in numbers(text))
+    assert {w: n for w, (n, _) in table.items()} == seen
+    joint, places = np.zeros((5, 4)), np.ones(4)
+    for n, own in table.values():
+        places[own] += n + 1
+    for text in texts:
+        own = [table[w][1] for w in numbers(text)]
+        np.add.at(joint, ([4, *own[:-1]], own), 1)
+    share = (joint.sum(0) + 1) / (joint.sum() + 4)
+    chance = (joint + class_model.SMOOTHING * share) / (joint.sum(1, keepdims=True) + class_model.SMOOTHING)
+    assert np.allclose(10**model.transitions, chance)
+    got = {r.doc_id: r for r in class_model.score_texts(df, model, counts).collect()}
+    for i, text in [*enumerate(texts), (500, "p unseen q")]:
+        wanted, last = 0.0, 4
+        for w in numbers(text):
+            n, own = table.get(w, (0, None))
+            wanted += math.log10((chance[last] / places).sum() if own is None else chance[last, own] * (n + 1) / places[own])
+            last = last if own is None else own
+        assert got[i].score == pytest.approx(wanted)
+    # Each rare word follows only one of two words, which its class tells.
+    sides = [{table[numbers(f"{side}{i}")[0]][1] for i in range(300) if numbers(f"{side}{i}")[0] in table} for side in "pq"]
+    assert not sides[0] & sides[1]
+
+
 def test_url_rules(spark):
     rules = [url_rules.site_rule(p, v) for p, v in (("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow"))]
     cases = [
