@@ -3,7 +3,7 @@
 The matrix has a row per distinct text and a column per n-gram. Multiplying it by its transpose
 gives every pair's overlap, but nearly all pairs have none worth counting. So texts are first put
 into families: texts that agree in one of many min-hash keys, and whatever those reach. A pair at
-the threshold of 0.8 shares no key with a chance below 1e-8. Each family's rows are multiplied in
+the threshold, whatever it is, shares no key with a chance below 1e-8. Each family's rows are multiplied in
 blocks of documents, in order of size: a block meets only those whose size lets them reach the
 threshold, and pairs whose overlap stays below the bound that their two sizes set are dropped. A
 large family is spread over many tasks, one for each two of its blocks.
@@ -14,6 +14,7 @@ groups of copies cost little.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,19 +28,37 @@ from shoplens.llm.words import U, mix, shingles
 
 WORDS = 5
 PERCENT = 80
-KEYS, PER_KEY = 52, 5
+KEYS, PER_KEY = 52, 5  # for PERCENT and above
+MISSED = 2e-9  # the chance that a pair at the threshold shares no key
 BLOCK = 256
 _COLUMNS = 4096
 
 
-def family_keys(grams: np.ndarray) -> np.ndarray:
-    """KEYS min-hash keys of a set, each from PER_KEY minima."""
-    factors = np.random.default_rng(11).integers(1, 2**63, KEYS * PER_KEY, dtype=U) * U(2) + U(1)
+def key_shape(percent: int) -> tuple[int, int]:
+    """How many keys a set needs, and of how many minima each, so that pairs at ``percent`` share one.
+
+    Fewer minima make keys that less similar sets share; with one each, the lowest thresholds need
+    more than KEYS keys.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be above 0 and at most 100")
+    if percent >= PERCENT:
+        return KEYS, PER_KEY
+    for per_key in range(PER_KEY, 0, -1):
+        keys = math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** per_key)))
+        if keys <= KEYS:
+            break
+    return keys, per_key
+
+
+def family_keys(grams: np.ndarray, keys: int = KEYS, per_key: int = PER_KEY) -> np.ndarray:
+    """Min-hash keys of a set, each from ``per_key`` minima."""
+    factors = np.random.default_rng(11).integers(1, 2**63, keys * per_key, dtype=U) * U(2) + U(1)
     least = np.full(len(factors), ~U(0))
     for start in range(0, len(grams), 512):
         np.minimum(least, (grams[start : start + 512, None] * factors).min(0), out=least)
-    weights = mix(np.arange(1, PER_KEY + 1, dtype=U)) | U(1)
-    return mix((least.reshape(KEYS, PER_KEY) * weights).sum(1, dtype=U) + np.arange(KEYS, dtype=U))
+    weights = mix(np.arange(1, per_key + 1, dtype=U)) | U(1)
+    return mix((least.reshape(keys, per_key) * weights).sum(1, dtype=U) + np.arange(keys, dtype=U))
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -83,12 +102,14 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     schema = f"{doc_id} {docs.schema[doc_id].dataType.simpleString()}, text_key bigint, n_shingles bigint, keys array<bigint>"
 
+    shape = key_shape(percent)
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys = [], []
             for grams in shingles(batch.column(2), n):
                 sizes.append(len(grams))
-                keys.append(family_keys(grams).view(np.int64) if len(grams) else None)
+                keys.append(family_keys(grams, *shape).view(np.int64) if len(grams) else None)
             keys = pa.array(keys, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), keys], [doc_id, "text_key", "n_shingles", "keys"])
 

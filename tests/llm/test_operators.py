@@ -70,6 +70,16 @@ def test_near_copies_equal_all_pairs(spark):
     assert {r.doc_id for r in near_copies.drop_near_copies(df.union(df)).collect()} == set(root.values())
 
 
+def test_near_copies_are_found_at_lower_thresholds(spark):
+    rows = []
+    for i in range(60):  # pairs that share 66 of 130 shingles
+        words = [f"p{i}w{k}" for k in range(102)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:70], *(f"q{i}w{k}" for k in range(32))]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(df, percent=50).collect()}
+    assert got == {i: i - i % 2 for i in range(120)}
+
+
 def test_a_large_family_is_compared_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 8)
     rng = random.Random(3)
