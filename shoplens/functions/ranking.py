@@ -80,7 +80,6 @@ def assign_ids(df: DataFrame, order: Sequence[Column], start: Column | int, name
     return ranked.withColumn(name, (base + F.col("__rank")).cast("bigint")).drop("__rank")
 
 
-
 def last_before(
     df: DataFrame,
     value: Column,
@@ -115,3 +114,36 @@ def last_before(
         cond = cond & F.col(f"__r.{k}").eqNullSafe(F.col(f"__p.{k}"))
     out = r.join(p, cond, "inner").select("__r.*", F.coalesce(F.col("__r.__local"), F.col("__p.__carry")).alias(name))
     return out.drop("__val", "__pid", "__local")
+
+
+def running_sum(
+    df: DataFrame,
+    value: Column,
+    order: Sequence[Column],
+    partition_by: Sequence[str] = (),
+    name: str = "running",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to and including each row.
+
+    Spread like ``last_before``: a key with very many rows spans many tasks, each adds up its own
+    piece, and a table of (partition, key) sums carries the total of earlier pieces. The order
+    must be total within the key. NULL values count as 0.
+    """
+    checkpoint_dir(df.sparkSession)
+    keys = [F.col(k) for k in partition_by]
+    tagged = (
+        _range_layout(df.withColumn("__val", F.coalesce(value, F.lit(0))), [*keys, *order], num_partitions)
+        .withColumn("__pid", F.spark_partition_id())
+    ).checkpoint(eager=True)
+    local = Window.partitionBy("__pid", *partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = tagged.withColumn("__local", F.sum("__val").over(local))
+    earlier = Window.partitionBy(*partition_by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = tagged.groupBy("__pid", *partition_by).agg(F.sum("__val").alias("__sum"))
+    parts = parts.withColumn("__carry", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)))
+    r, p = rows.alias("__r"), parts.alias("__p")
+    cond = F.col("__r.__pid") == F.col("__p.__pid")
+    for k in partition_by:
+        cond = cond & F.col(f"__r.{k}").eqNullSafe(F.col(f"__p.{k}"))
+    total = F.col("__r.__local") + F.col("__p.__carry")
+    return r.join(p, cond, "inner").select("__r.*", total.alias(name)).drop("__val", "__pid", "__local")
