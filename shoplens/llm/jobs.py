@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import class_model, decontaminate, line_copies, mixing, near_copies, quality, sharding, similar_vectors, token_counts, url_rules
+from shoplens.llm import class_model, decontaminate, line_copies, mixing, near_copies, quality, sharding, similar_vectors, token_counts, toxicity, url_rules
 from shoplens.llm.tables import held_out, read, words
 
 CONTEXT_TOKENS = 1024
@@ -97,3 +97,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard that each document goes to; none holds more than 32 MiB of text."""
     docs = read(spark, root, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
     return sharding.assign_shards(docs, "n_bytes", SHARD_BYTES)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is toxic, learnt from four folds of five of the labels."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read(spark, root, "labels").where(~held_out("doc_id", 5, 0)))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
