@@ -23,13 +23,13 @@ def is_object(body: Column) -> Column:
     """Whether the whole text is one JSON object.
 
     The JSON functions stop at the end of the first value and take single quotes. So the body is
-    read as the one element of an array and as the one value of an object: whatever follows it
-    breaks at least one of the two. Repeated keys are allowed.
+    read as the one element of an array and as a value within an object: whatever follows it
+    breaks at least one of the two. Repeated keys are allowed; NaN and Infinity are no JSON.
     """
-    strict = {"allowSingleQuotes": "false"}
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", strict)
-    held = F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), "b map<string,string>", strict)
-    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & held["b"].isNotNull(), F.lit(False))
+    held = F.from_json(F.concat(F.lit('{"b":'), body, F.lit(',"end":1}')), "end int", strict)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & (held["end"] == 1), F.lit(False))
 
 
 def fields_struct(body: Column, fields: Iterable[str]) -> Column:

@@ -80,6 +80,17 @@ def assign_ids(df: DataFrame, order: Sequence[Column], start: Column | int, name
     return ranked.withColumn(name, (base + F.col("__rank")).cast("bigint")).drop("__rank")
 
 
+def with_base(rows: DataFrame, table: DataFrame | None, after: int | None = None) -> DataFrame:
+    """Add ``__base``, above which new rows take their ids: ``after``, else the table's highest id.
+
+    A new row adds a number that is unique among the new rows, such as its request's id, so ids
+    need no ranking. They are increasing but not dense.
+    """
+    if after is not None or table is None:
+        return rows.withColumn("__base", F.lit(after or 0).cast("bigint"))
+    return rows.crossJoin(table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__base")))
+
+
 def last_before(
     df: DataFrame,
     value: Column,

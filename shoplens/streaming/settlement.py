@@ -32,12 +32,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.money import line_amount
-from shoplens.operators.baskets import priced_lines, with_shipping
+from shoplens.functions.ranking import with_base
+from shoplens.operators.baskets import priced_lines
 from shoplens.operators.folds import allocate_stock
-from shoplens.operators.payments import (
-    TEST_WEBHOOK_SECRET, classify_webhooks, first_payment_by_reference, reconcile_verifications,
-)
-from shoplens.sources.requests import commands
+from shoplens.operators.payments import TEST_WEBHOOK_SECRET, first_payment_by_reference
+from shoplens.operators.settlements import paid_orders, settled_references, settlement_signals
 from shoplens.sources.tables import checkpoint_dir
 from shoplens.streaming import batches
 from shoplens.streaming.request_ingest import request_stream
@@ -55,6 +54,7 @@ SETTLEMENT_SCHEMA = T.StructType([
     T.StructField("event_data", T.StringType()),
 ])
 LINE_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
     T.StructField("order_id", T.LongType()), T.StructField("product_id", T.LongType()),
     T.StructField("quantity", T.IntegerType()), T.StructField("stock_applied", T.BooleanType()),
 ])
@@ -64,35 +64,21 @@ SETTLEMENT_COLUMNS = (
 )
 
 
-def static_inputs(payments: DataFrame, cart: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """Inputs that do not change while the stream runs, computed once and checkpointed."""
+def static_inputs(
+    payments: DataFrame, cart: DataFrame, products: DataFrame, order_items: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Inputs that do not change while the stream runs, computed once and checkpointed.
+
+    An order line's id is its cart line's id above those of ``order_items``, as at checkouts.
+    """
     checkpoint_dir(cart.sparkSession)
     lines = priced_lines(cart.select(F.col("id").alias("cart_id"), "user_id", "product_id", "quantity"), products)
     return {
         "lookup": first_payment_by_reference(payments).checkpoint(),
-        "lines": lines.checkpoint(),
+        "lines": with_base(lines, order_items).withColumnRenamed("__base", "line_base").checkpoint(),
     }
 
 
-CANDIDATE_FIELDS = ("request_id", "reference", "logged_at", "requested_at", "channel")
-
-
-def _candidates(batch: DataFrame, payments: DataFrame, secret: str, lookup: DataFrame, include_verifies: bool) -> DataFrame:
-    """Requests of the batch that would settle their reference, with the payment and payer."""
-    pay_cols = [F.col("pay.id").alias("payment_id"), F.col("pay.user_id").alias("user_id"),
-                F.col("pay.amount").alias("paid_amount")]
-    hooks = classify_webhooks(batch, payments, secret, lookup).filter(F.col("outcome") == "settle").select(
-        *CANDIDATE_FIELDS, *pay_cols)
-    sent = commands(batch, "webhook").select("request_id", F.get_json_object("body", "$.data").alias("event_data"))
-    hooks = hooks.join(sent, "request_id", "left")
-    if not include_verifies:
-        return hooks
-    calls = reconcile_verifications(batch, payments).filter(F.col("outcome") == "settle").select(
-        *CANDIDATE_FIELDS, *pay_cols)
-    replies = commands(batch, "verify").select("request_id", F.get_json_object("upstream_reply", "$.data").alias("event_data"))
-    return hooks.unionByName(calls.join(replies, "request_id", "left"))
-
-
 def settle_batch(
     batch: DataFrame, batch_id: int, payments: DataFrame, orders: DataFrame, cart: DataFrame,
     products: DataFrame, out_dir: str, secret: str = TEST_WEBHOOK_SECRET, static: dict[str, DataFrame] | None = None,
@@ -103,29 +89,10 @@ def settle_batch(
     spark = batch.sparkSession
     static = static or static_inputs(payments, cart, products)
     prior = batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA, before=batch_id)
-    hooks = _candidates(batch, payments, secret, static["lookup"], include_verifies)
+    hooks = settlement_signals(batch, payments, secret, static["lookup"], include_verifies)
     hooks = hooks.join(prior.select("reference"), "reference", "left_anti").join(prior.select("user_id"), "user_id", "left_anti")
     lines = static["lines"]
-    totals = with_shipping(lines.groupBy("user_id").agg(F.sum("line_subtotal").alias("subtotal")))
-    ready = hooks.join(totals, "user_id", "inner")
-    first = ready.groupBy("user_id").agg(
-        F.min_by(F.struct(*[c for c in ready.columns if c != "user_id"]), F.struct("logged_at", "request_id")).alias("s")
-    ).select("user_id", "s.*")
-    # Ids are not dense: a settled order takes the highest stored order id plus the settling
-    # request's id, unique and increasing with request order, with no ranking job per batch.
-    base = orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__base"))
-    numbered = first.crossJoin(base).withColumn("order_id", F.col("__base") + F.col("request_id"))
-    settled = numbered.select(
-        "reference", "payment_id", "user_id",
-        F.col("subtotal").cast("decimal(12,2)").alias("subtotal"), F.col("shipping").cast("decimal(12,2)").alias("shipping"),
-        F.col("total").cast("decimal(12,2)").alias("total"), "paid_amount",
-        (F.col("paid_amount") != F.col("total").cast("decimal(12,2)")).alias("amount_mismatch"),
-        F.coalesce(F.col("channel"), F.lit("card")).alias("payment_method"),
-        F.col("order_id").cast("bigint").alias("order_id"), "request_id", F.col("requested_at").alias("settled_at"),
-        "logged_at", "event_data",
-    )
-    pay_rows = payments.select(F.col("id").alias("payment_id"), "address", "city", "state", "country", "notes")
-    settled = settled.join(pay_rows, "payment_id", "left")
+    settled = settled_references(hooks, lines, payments, orders)
     batches.write_batch(settled, out_dir, "settlements", batch_id)
     settled = batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA).filter(F.col("batch_id") == batch_id)
 
@@ -138,7 +105,7 @@ def settle_batch(
     order_lines = lines.join(settled.select("user_id", "order_id", "request_id", "settled_at", "logged_at"), "user_id", "inner")
     allocated = allocate_stock(order_lines, stock, [F.col("logged_at"), F.col("request_id"), F.col("cart_id")])
     batches.write_batch(
-        allocated.select("order_id", "product_id", "quantity", "stock_applied", "name", "price",
+        allocated.select((F.col("line_base") + F.col("cart_id")).alias("id"), "order_id", "product_id", "quantity", "stock_applied", "name", "price",
                          line_amount(F.col("price"), F.col("quantity")).cast("decimal(12,2)").alias("subtotal"), "cart_id"),
         out_dir, "order_items", batch_id,
     )
@@ -146,11 +113,7 @@ def settle_batch(
 
 def settled_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     """Orders created by settlements: pending, paid, with the payment's address."""
-    return batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA).select(
-        F.col("order_id").alias("id"), "user_id", "subtotal", "shipping", "total", F.lit("pending").alias("status"),
-        "address", "city", "state", "country", "payment_method", F.lit("paid").alias("payment_status"), "notes",
-        F.col("settled_at").alias("created_at"), "reference",
-    )
+    return paid_orders(batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA))
 
 
 def payment_updates(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -161,10 +124,11 @@ def payment_updates(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def history_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One 'processing' status-history row per settled order."""
-    return batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA).select(
-        "order_id", F.lit("processing").alias("status"), F.col("settled_at").alias("created_at"),
+def history_rows(spark: SparkSession, out_dir: str, history: DataFrame | None = None) -> DataFrame:
+    """One 'processing' status-history row per settled order, with ids above those of ``history``."""
+    rows = with_base(batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA), history)
+    return rows.select(
+        (F.col("__base") + F.col("request_id")).alias("id"), "order_id", F.lit("processing").alias("status"), F.col("settled_at").alias("created_at"),
     )
 
 
@@ -179,7 +143,7 @@ def run_settlement(
 ) -> None:
     """Settle every webhook (and, optionally, verify call) available now, then stop."""
     payments, orders, cart, products = (tables[k] for k in ("payments", "shop_orders", "cart", "products"))
-    static = static_inputs(payments, cart, products)
+    static = static_inputs(payments, cart, products, tables.get("order_items"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch feeds several outputs; keep it in memory for the batch's duration.

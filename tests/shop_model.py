@@ -408,7 +408,9 @@ def create_products(api, products, categories):
 
 
 def patch_products(api, products, categories):
+    """Outcomes, and each product's next name, slug, price, stock and state."""
     cats = set(categories["id"])
+    taken = set(products["slug"])
     rows = {r["id"]: {k: nn(v) for k, v in r.items()} for r in products.to_dict("records")}
     out = {}
     for r in requests(api, "product_update"):
@@ -434,10 +436,17 @@ def patch_products(api, products, categories):
             out[r["request_id"]] = 400
             continue
         out[r["request_id"]] = 200
-        cur["price"] = merged["price"]
-        cur["stock"] = merged["stock"]
-        cur["category_id"] = merged["category_id"]
-    return out
+        cur["price"] = merged["price"] or "0"
+        cur["stock"] = str(to_int(merged["stock"] or "0"))
+        cur["category_id"] = str(to_int(merged["category_id"]))
+        if "is_active" in b:
+            cur["is_active"] = as_text(b["is_active"]) if b["is_active"] is not None else "active"
+        name = as_text(b.get("name"))
+        if name is not None and name != cur["name"]:
+            old, cur["name"] = cur["slug"], name
+            cur["slug"] = free_slug(slug_base(name), taken)
+            taken.discard(old)
+    return out, rows
 
 
 def upsert_categories(api, categories):

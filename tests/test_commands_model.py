@@ -107,8 +107,12 @@ def test_create_products(case):
 
 def test_patch_products(case):
     t, p = case
-    got, _ = products.patch_products(t.api_requests, t.products, t.categories)
-    assert {r.request_id: r.code for r in got.collect()} == M.patch_products(p["api_requests"], p["products"], p["categories"])
+    got, nxt = products.patch_products(t.api_requests, t.products, t.categories)
+    want, rows = M.patch_products(p["api_requests"], p["products"], p["categories"])
+    assert {r.request_id: r.code for r in got.collect()} == want
+    assert {r.id: (r.name, r.slug, r.stock, r.is_active) for r in nxt.collect()} == {
+        i: (r["name"], r["slug"], int(r["stock"]), r["is_active"]) for i, r in rows.items()
+    }
 
 
 def test_upsert_categories(case):
