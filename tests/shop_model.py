@@ -251,9 +251,9 @@ def login_attempts(api, users):
     return out
 
 
-def register(api, users):
+def register(api, users, highest=None):
     taken = {norm_email(e) for e in users["email"]}
-    highest = int(users["id"].max())
+    highest = int(users["id"].max()) if highest is None else highest
     out = {}
     for r in requests(api, "register"):
         b = parse_object(r["body"])
@@ -350,14 +350,17 @@ def initiate(api, cart, products):
     return out
 
 
-def place_orders(api, cart, products):
+def place_orders(api, cart, products, state=None):
+    """Outcomes; ``state`` takes the stock, the carts and all lines (product, quantity, fits) left behind."""
     price = {r.id: Decimal(str(r.price)) for r in products.itertuples()}
     stock = {r.id: int(r.stock) for r in products.itertuples()}
     lines_by_user: dict = {}
     for r in cart.sort_values("id").itertuples():
         if r.product_id in price:
             lines_by_user.setdefault(r.user_id, []).append(r)
-    out = {}
+    out, sold = {}, []
+    if state is not None:
+        state.update(stock=stock, carts=lines_by_user, sold=sold)
     for r in requests(api, "order_create", "checkout_cash"):
         b = parse_object(r["body"])
         lines = lines_by_user.get(r["user_id"], [])
@@ -370,15 +373,35 @@ def place_orders(api, cart, products):
         sub = sum((price[ln.product_id] * ln.quantity for ln in lines), Decimal("0"))
         short = 0
         for ln in lines:
-            if ln.quantity <= stock[ln.product_id]:
-                stock[ln.product_id] -= ln.quantity
-            else:
-                short += 1
+            fits = ln.quantity <= stock[ln.product_id]
+            stock[ln.product_id] -= ln.quantity if fits else 0
+            short += not fits
+            sold.append((ln.product_id, ln.quantity, fits))
         lines_by_user[r["user_id"]] = []
         out[r["request_id"]] = (201, sub, shipping(sub), sub + shipping(sub), short)
     return out
 
 
+def settle_all(api, payments, state):
+    """Settle webhooks and verify calls on the carts and stock in ``state``; returns payment id -> request id."""
+    signals = {**webhooks(api, payments), **verifications(api, payments)}
+    first = payments.sort_values("id").drop_duplicates("reference")
+    first = {r.reference: r for r in first.itertuples() if nn(r.reference) is not None}
+    settled = {}
+    for r in api.drop_duplicates("request_id").sort_values(["logged_at", "request_id"]).itertuples():
+        ref, outcome = signals.get(r.request_id, (None, None))
+        lines = state["carts"].get(first[ref].user_id) if outcome == "settle" else None
+        if not lines:
+            continue
+        for ln in lines:
+            fits = ln.quantity <= state["stock"][ln.product_id]
+            state["stock"][ln.product_id] -= ln.quantity if fits else 0
+            state["sold"].append((ln.product_id, ln.quantity, fits))
+        state["carts"][first[ref].user_id] = []
+        settled[int(first[ref].id)] = r.request_id
+    return settled
+
+
 def create_products(api, products, categories):
     taken = set(products["slug"])
     cats = set(categories["id"])
@@ -449,11 +472,13 @@ def patch_products(api, products, categories):
     return out, rows
 
 
-def upsert_categories(api, categories):
-    rows = {int(r.id): {"name": r.name, "slug": r.slug} for r in categories.itertuples()}
+def upsert_categories(api, categories, rows_after=None):
+    """Outcomes; ``rows_after`` takes each category's next name and slug."""
     taken = set(categories["slug"])
     next_id = int(categories["id"].max())
     out = {}
+    rows = {} if rows_after is None else rows_after
+    rows.update({int(r.id): {"name": r.name, "slug": r.slug} for r in categories.itertuples()})
     for r in requests(api, "category_create", "category_update"):
         b = parse_object(r["body"])
         name = None if b is None else as_text(b.get("name"))
@@ -488,12 +513,12 @@ def upsert_categories(api, categories):
     return out
 
 
-def google_sign_ins(api, users):
+def google_sign_ins(api, users, highest=None):
     accts = [
         {"id": int(u.id), "sub": nn(u.google_id), "email": norm_email(u.email), "status": u.status}
         for u in users.sort_values("id").itertuples()
     ]
-    highest = int(users["id"].max())
+    highest = int(users["id"].max()) if highest is None else highest
     out = {}
     for r in requests(api, "google_login"):
         c = parse_object(r["upstream_reply"])
