@@ -37,3 +37,10 @@ def read_table(spark: SparkSession, root: str, table: str, schema: T.StructType,
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
     return df
+
+
+def read_batch(spark: SparkSession, root: str, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What one batch wrote to a table, without looking at the others; nothing before the first batch."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(root, table, batch_id))

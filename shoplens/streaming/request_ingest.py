@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,17 +37,9 @@ COMMAND_SCHEMA = T.StructType([
 ])
 
 
-def request_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int = 1, wanted: Column | None = None) -> DataFrame:
-    """The request log folder as a stream of distinct requests, all or the ``wanted`` ones.
-
-    Copies are identical rows, so only wanted requests need to be remembered.
-    """
-    raw = (
-        spark.readStream.schema(TABLES["api_requests"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(feed_dir)
-    )
-    return (raw if wanted is None else raw.filter(wanted)).dropDuplicates(["request_id"])
+def request_files(spark: SparkSession, feed_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The request log folder as a stream, copies of requests included."""
+    return spark.readStream.schema(TABLES["api_requests"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(feed_dir)
 
 
 def _write_batch(out_dir: str):
@@ -66,7 +58,7 @@ def run_request_ingest(
 ) -> None:
     """Process every file available now, in micro-batches, then stop."""
     query = (
-        request_stream(spark, feed_dir, max_files_per_trigger)
+        request_files(spark, feed_dir, max_files_per_trigger).dropDuplicates(["request_id"])
         .writeStream.foreachBatch(_write_batch(out_dir))
         .option("checkpointLocation", os.path.join(checkpoint, "request_ingest"))
         .trigger(availableNow=True)

@@ -1,35 +1,31 @@
 """Streaming settlement of card payments from the gateway's webhooks.
 
-Each micro-batch of distinct requests is handled in ``foreachBatch``:
-
-1. webhooks are classified exactly as the batch classifier does (signature, payload, known
-   and unsettled reference);
-2. references and payers settled by earlier micro-batches are removed: the settlement table
-   written so far *is* the state, read afresh each batch, so it never expires and survives
-   restarts (a replayed batch only sees batches before its own id);
-3. the payer's cart is priced now; a payer with an empty cart settles nothing (the payment
-   stays pending and a later webhook may still settle it). Settling empties the cart, so of a
-   payer's webhooks only the earliest (logged_at, then request_id) with a non-empty cart
-   settles;
-4. the batch writes, each under its own batch folder, the settlement log (one row per
-   settled reference with its new order id, amounts and the payment's address) and the new
-   order lines, with stock taken only where the remaining stock covers the whole line. The
-   new orders, payment updates, 'processing' history rows and emptied carts are one-to-one
-   with the settlement log and are read from it (``settled_orders``, ``payment_updates``,
-   ``history_rows``, ``emptied_carts``).
-
-Order ids continue above the stored orders (stored id maximum plus the settling request's
-id), and stock taken by earlier batches is subtracted before allocating, so batches compose
-exactly like one long run.
+1. Webhooks are classified exactly as the batch classifier does (signature, payload, known and
+   unsettled reference) and joined to the payer's cart. A payer with an empty cart settles nothing:
+   the payment stays pending and a later webhook may still settle it.
+2. Settling empties the cart, so a payer settles once and a reference at most once. Spark's keyed
+   state remembers, per payer, whether that has happened; of a payer's webhooks in a micro-batch the
+   earliest (logged_at, then request_id) settles. The state never expires and survives restarts.
+3. Each micro-batch writes, under its own folder, the settlement log (one row per settled reference
+   with its new order id, amounts and the payment's address), the new order lines, and the stock
+   taken so far. It reads the last of these tables only from the batch before, so a batch costs the
+   same however many came before it.
+
+The new orders, payment updates, 'processing' history rows and emptied carts are one-to-one with
+the settlement log and are read from it (``settled_orders``, ``payment_updates``, ``history_rows``,
+``emptied_carts``). Order ids are the settling request's id above the stored orders.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.money import line_amount
 from shoplens.functions.ranking import with_base
@@ -39,7 +35,7 @@ from shoplens.operators.payments import TEST_WEBHOOK_SECRET, first_payment_by_re
 from shoplens.operators.settlements import paid_orders, settled_references, settlement_signals
 from shoplens.sources.tables import checkpoint_dir
 from shoplens.streaming import batches
-from shoplens.streaming.request_ingest import request_stream
+from shoplens.streaming.request_ingest import request_files
 
 SETTLEMENT_SCHEMA = T.StructType([
     T.StructField("reference", T.StringType()), T.StructField("payment_id", T.LongType()),
@@ -64,6 +60,13 @@ SETTLEMENT_COLUMNS = (
 )
 
 
+SIGNAL_SCHEMA = (
+    "request_id long, reference string, logged_at timestamp_ntz, requested_at timestamp_ntz, channel string, payment_id long, "
+    "user_id long, paid_amount decimal(12,2), event_data string"
+)
+TAKEN_SCHEMA = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("taken", T.LongType())])
+
+
 def static_inputs(
     payments: DataFrame, cart: DataFrame, products: DataFrame, order_items: DataFrame | None = None
 ) -> dict[str, DataFrame]:
@@ -79,36 +82,52 @@ def static_inputs(
     }
 
 
+def _first_signal(payer: tuple, signals: Iterator[pd.DataFrame], settled: GroupState) -> Iterator[pd.DataFrame]:
+    """A payer's earliest signal, unless an earlier micro-batch had one."""
+    if settled.exists:
+        return
+    earliest = None
+    for some in signals:
+        some = some if earliest is None else pd.concat([earliest, some])
+        earliest = some.sort_values(["logged_at", "request_id"]).head(1)
+    settled.update((True,))
+    yield earliest
+
+
+def settling_signals(signals: DataFrame, lines: DataFrame) -> DataFrame:
+    """Of a stream of signals, the one with which each payer who has a cart settles."""
+    ready = signals.join(lines.select("user_id").distinct(), "user_id").select(*[c.split()[0] for c in SIGNAL_SCHEMA.split(", ")])
+    return ready.groupBy("user_id").applyInPandasWithState(
+        _first_signal, SIGNAL_SCHEMA, "settled boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def settle_batch(
-    batch: DataFrame, batch_id: int, payments: DataFrame, orders: DataFrame, cart: DataFrame,
-    products: DataFrame, out_dir: str, secret: str = TEST_WEBHOOK_SECRET, static: dict[str, DataFrame] | None = None,
-    include_verifies: bool = False,
+    batch: DataFrame, batch_id: int, payments: DataFrame, orders: DataFrame, products: DataFrame, out_dir: str, lines: DataFrame
 ) -> None:
-    """Settle one micro-batch; with ``include_verifies`` browser verify calls settle too, and a
-    reference still settles at most once across both feeds."""
+    """Write what one micro-batch of settling signals changes."""
     spark = batch.sparkSession
-    static = static or static_inputs(payments, cart, products)
-    prior = batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA, before=batch_id)
-    hooks = settlement_signals(batch, payments, secret, static["lookup"], include_verifies)
-    hooks = hooks.join(prior.select("reference"), "reference", "left_anti").join(prior.select("user_id"), "user_id", "left_anti")
-    lines = static["lines"]
-    settled = settled_references(hooks, lines, payments, orders)
-    batches.write_batch(settled, out_dir, "settlements", batch_id)
-    settled = batches.read_table(spark, out_dir, "settlements", SETTLEMENT_SCHEMA).filter(F.col("batch_id") == batch_id)
+    batches.write_batch(settled_references(batch, lines, payments, orders), out_dir, "settlements", batch_id)
+    settled = batches.read_batch(spark, out_dir, "settlements", SETTLEMENT_SCHEMA, batch_id)
 
     # Order lines from the payer's cart, taking stock left over by earlier batches.
-    prior_lines = batches.read_table(spark, out_dir, "order_items", LINE_SCHEMA, before=batch_id)
-    taken = prior_lines.filter("stock_applied").groupBy("product_id").agg(F.sum("quantity").alias("__taken"))
+    taken = batches.read_batch(spark, out_dir, "stock_taken", TAKEN_SCHEMA, batch_id - 1)
     stock = products.select(F.col("id").alias("product_id"), "stock").join(taken, "product_id", "left").select(
-        "product_id", (F.col("stock") - F.coalesce("__taken", F.lit(0))).alias("stock")
+        "product_id", (F.col("stock") - F.coalesce("taken", F.lit(0))).alias("stock")
     )
     order_lines = lines.join(settled.select("user_id", "order_id", "request_id", "settled_at", "logged_at"), "user_id", "inner")
     allocated = allocate_stock(order_lines, stock, [F.col("logged_at"), F.col("request_id"), F.col("cart_id")])
+    subtotal = line_amount(F.col("price"), F.col("quantity")).cast("decimal(12,2)")
     batches.write_batch(
-        allocated.select((F.col("line_base") + F.col("cart_id")).alias("id"), "order_id", "product_id", "quantity", "stock_applied", "name", "price",
-                         line_amount(F.col("price"), F.col("quantity")).cast("decimal(12,2)").alias("subtotal"), "cart_id"),
+        allocated.select(
+            (F.col("line_base") + F.col("cart_id")).alias("id"), "order_id", "product_id", "quantity", "stock_applied", "name", "price",
+            subtotal.alias("subtotal"), "cart_id",
+        ),
         out_dir, "order_items", batch_id,
     )
+    new = batches.read_batch(spark, out_dir, "order_items", LINE_SCHEMA, batch_id).filter("stock_applied")
+    taken = taken.unionByName(new.select("product_id", F.col("quantity").cast("bigint").alias("taken")))
+    batches.write_batch(taken.groupBy("product_id").agg(F.sum("taken").alias("taken")), out_dir, "stock_taken", batch_id)
 
 
 def settled_orders(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -141,22 +160,15 @@ def run_settlement(
     spark: SparkSession, feed_dir: str, tables: dict[str, DataFrame], out_dir: str, checkpoint: str,
     secret: str = TEST_WEBHOOK_SECRET, max_files_per_trigger: int = 1, include_verifies: bool = False,
 ) -> None:
-    """Settle every webhook (and, optionally, verify call) available now, then stop."""
+    """Settle every webhook (and, with ``include_verifies``, browser verify call) available now, then stop."""
     payments, orders, cart, products = (tables[k] for k in ("payments", "shop_orders", "cart", "products"))
     static = static_inputs(payments, cart, products, tables.get("order_items"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds several outputs; keep it in memory for the batch's duration.
-        batch.persist()
-        try:
-            settle_batch(batch, batch_id, payments, orders, cart, products, out_dir, secret, static, include_verifies)
-        finally:
-            batch.unpersist()
-
-    wanted = (F.col("http_method") == "POST") & (F.col("path") == "/api/checkout/webhook")
-    if include_verifies:
-        wanted = wanted | ((F.col("http_method") == "GET") & F.col("path").startswith("/api/checkout/verify/"))
-    stream = request_stream(spark, feed_dir, max_files_per_trigger, wanted)
+        settle_batch(batch, batch_id, payments, orders, products, out_dir, static["lines"])
+
+    log = request_files(spark, feed_dir, max_files_per_trigger)
+    stream = settling_signals(settlement_signals(log, payments, secret, static["lookup"], include_verifies), static["lines"])
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", os.path.join(checkpoint, "settlement"))
