@@ -126,7 +126,8 @@ def test_status_changes_and_cancellations(spark):
     assert rows == [(200, "pending", "shipped"), (400, None, None), (200, "shipped", "pending"), (404, None, None),
                     (200, "pending", "cancelled"), (400, None, None), (400, None, None)]
     assert nxt.first().status == "cancelled"
-    assert sorted(r.id for r in new_hist.collect()) == [6, 7, 8]
+    # New ids are the requests' above the stored ones, so that they never meet those of checkouts.
+    assert sorted(r.id for r in new_hist.collect()) == [5 + 1, 5 + 3, 5 + 5]
 
 
 def test_paging_clamps_and_runs_past_the_end(spark):
@@ -197,10 +198,25 @@ def test_patches_rename_back_and_set_flash(spark):
     out, after = products.patch_products(api, prods, cats)
     assert codes(out) == [200, 200, 200, 400]
     got = {r.id: r for r in after.collect()}
-    assert (got[1].name, got[1].slug) == ("Alpha", "alpha-1")  # stored slugs stay taken
+    assert (got[1].name, got[1].slug) == ("Alpha", "alpha")  # the first rename gave it up
     assert (got[2].is_flash, got[2].stock) == (1, 5)
 
 
+def test_each_rename_takes_a_slug_and_gives_up_the_old_one(spark):
+    prods = table(spark, "products", [product(i, category_id=1, name=f"P{i}", slug=f"p{i}") for i in (1, 2, 3)])
+    cats = table(spark, "categories", [{"id": 1, "name": "Root", "slug": "root", "created_at": T0}])
+    renames = [(1, "Beta"), (2, "Beta"), (1, "Gamma"), (3, "Beta"), (3, "P1"), (1, None)]
+    api = requests(spark, *[("PUT", f"/api/products/{i}", 1, {"name": name}) for i, name in renames])
+    out, after = products.patch_products(api, prods, cats)
+    assert codes(out) == [200] * 6
+    assert {r.id: (r.name, r.slug) for r in after.collect()} == {1: ("Gamma", "gamma"), 2: ("Beta", "beta-1"), 3: ("P1", "p1")}
+
+
+def test_not_a_number_is_no_json(spark):
+    rows = spark.createDataFrame([('{"a":NaN}',), ('{"a":-Infinity}',), ('{"a":"NaN"}',), ('{"a":1},"end":1} x',), ('{"a":1}] x',)], "body string")
+    assert [r.ok for r in rows.select(is_object(F.col("body")).alias("ok")).collect()] == [False, False, True, False, False]
+
+
 def test_a_provider_id_of_this_run_comes_before_a_stored_email(spark):
     stored = table(spark, "users", [{"id": 4, "email": "old@x.test", "status": "active", "role": "user", "is_active": 1}])
     api = requests(spark, ("POST", "/api/auth/google", None, None), ("POST", "/api/auth/google", None, None))
@@ -229,7 +245,7 @@ def test_a_patch_that_mends_an_invalid_row_lets_later_ones_pass(spark):
     out, after = products.patch_products(api, prods, cats)
     assert codes(out) == [400, 400, 200, 200, 400, 200, 404]
     row = after.first()
-    assert (row.category_id, row.stock, row.price) == (1, None, Decimal("7.50"))
+    assert (row.category_id, row.stock, row.price) == (1, 0, Decimal("7.50"))
 
 
 def test_one_wanted_name_with_a_competing_base(spark):
