@@ -30,6 +30,7 @@ from shoplens.llm.words import SPACED, U, slices, split
 
 END = U(0x5BD1E9955BD1E995)  # stands for the end of a text, which is a token like others
 SMOOTHING = 20.0
+SCORES = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -116,6 +117,13 @@ def fit_classes(
     docs: DataFrame, text: str = "text", classes: int = 40, most_clustered: int = 1024, most_known: int = 1 << 18
 ) -> tuple[ClassModel, DataFrame]:
     """The model learnt from all texts, and the counts and classes of all their words (word, n, class)."""
+    model, counts = _fit_words(docs, text, classes, most_clustered, most_known)
+    model.transitions = _fit_transitions(_classed(docs.select(text), model, counts, text), classes)
+    return model, counts
+
+
+def _fit_words(docs: DataFrame, text: str, classes: int, most_clustered: int, most_known: int) -> tuple[ClassModel, DataFrame]:
+    """The model but for its transitions, and the counts and classes of all words."""
     if not 0 < classes < 256:
         raise ValueError("classes must be from 1 to 255")
 
@@ -163,7 +171,11 @@ def fit_classes(
     word = known.column("word").to_numpy().view(U)
     order = np.argsort(word)
     n, own = known.column("n").to_numpy()[order], known.column("class").to_numpy()[order]
-    model = ClassModel(word[order], n, own, np.zeros((0, 0)), places, total, distinct)
+    return ClassModel(word[order], n, own, np.zeros((0, 0)), places, total, distinct), counts
+
+
+def _fit_transitions(rows: DataFrame, classes: int) -> np.ndarray:
+    """log10 P(class | last class) over classed texts."""
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counts of each class, or the start, followed by each class."""
@@ -175,11 +187,9 @@ def fit_classes(
         yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int32()), pa.array(seen[pair])], ["pair", "n"])
 
     joint = np.zeros((classes + 1) ** 2)
-    rows = _classed(texts, model, counts, text).select("_classes", "_rare")
-    summed = rows.mapInArrow(change, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    summed = rows.select("_classes", "_rare").mapInArrow(change, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     joint[summed.column("pair").to_numpy()] = summed.column("n").to_numpy()
-    model.transitions = _transitions(joint.reshape(classes + 1, classes + 1)[:, :-1])
-    return model, counts
+    return _transitions(joint.reshape(classes + 1, classes + 1)[:, :-1])
 
 
 def _join_classes(texts: DataFrame, seed: ClassModel, transitions: np.ndarray, classes: int) -> DataFrame:
@@ -279,7 +289,26 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, text: str
     n_tokens, n_known (tokens that the training part holds), train_tokens, base_score (log10 of the
     product of add-one word frequencies) and score (log10 of the model's probability).
     """
-    names = [c for c in docs.columns if c not in (text, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
+    names = [c for c in docs.columns if c not in (text, *SCORES)]
+    return _scored(_classed(docs.select(*names, text), model, counts, text), model, names)
+
+
+def score_by_own_model(
+    docs: DataFrame, learn: str, text: str = "text", classes: int = 40, most_clustered: int = 1024, most_known: int = 1 << 18
+) -> DataFrame:
+    """As ``score_texts``, under the model learnt from the rows whose column ``learn`` is true.
+
+    All texts are turned into classes once, for learning and scoring alike.
+    """
+    names = [c for c in docs.columns if c not in (text, *SCORES)]
+    model, counts = _fit_words(docs.where(learn), text, classes, most_clustered, most_known)
+    classed = _classed(docs.select(*names, text), model, counts, text)
+    model.transitions = _fit_transitions(classed.where(learn), classes)
+    return _scored(classed, model, names)
+
+
+def _scored(classed: DataFrame, model: ClassModel, names: list[str]) -> DataFrame:
+    """Scores of classed texts, beside the columns ``names``."""
     missing = len(model.places)
     everything = np.log10(model.total + model.distinct + 1)
     # By last class: the next class, or a word that no class has seen.
@@ -297,9 +326,9 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, text: str
                 moved = np.add.reduceat(changes[last_class(own, missing, at), own], at[:-1])
                 likely = moved + part.column("_inner").to_numpy() + sums(rarely - places[number])
                 added = [pa.array(x) for x in (size, known, np.full(len(part), total, np.int64), base, likely)]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), *added], [*names, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), *added], [*names, *SCORES])
 
-    schema = docs.select(*names).schema
-    for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double")):
+    schema = classed.select(*names).schema
+    for name, kind in SCORES.items():
         schema = schema.add(name, kind)
-    return _classed(docs.select(*names, text), model, counts, text).mapInArrow(score, schema)
+    return classed.mapInArrow(score, schema)

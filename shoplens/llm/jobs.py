@@ -59,8 +59,7 @@ def documents_without_line_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Log-probabilities of all documents under a class-based model, learnt from six folds of seven."""
     docs = read(spark, root, "documents").select("doc_id", "text", held_out("doc_id", 7, 2).alias("held_out"))
-    model, counts = class_model.fit_classes(docs.where("not held_out"))
-    return class_model.score_texts(docs, model, counts)
+    return class_model.score_by_own_model(docs.withColumn("learn", ~F.col("held_out")), "learn").drop("learn")
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -191,6 +191,8 @@ def test_the_class_model_beats_word_frequencies_and_sums_to_one(spark):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in seen for w in words), total)
     assert sum(got[i].score - got[i].base_score for i in range(200, 300)) > 0
     assert np.allclose((10**model.transitions).sum(1), 1)
+    both = class_model.score_by_own_model(df.selectExpr("*", "doc_id < 200 as learn"), "learn", classes=6, most_clustered=40, most_known=50)
+    assert {r.doc_id: r.score for r in both.collect()} == pytest.approx({i: got[i].score for i in range(300)})
 
 
 def test_words_beyond_the_clustered_ones_have_classes(spark):
