@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.tables import cut
+from shoplens.llm.tables import cut, free_name
 from shoplens.llm.words import ALPHANUMERIC, slices, split
 
 WINDOW = 10
@@ -155,5 +155,7 @@ def words_hit(matches: str = "matches") -> Column:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """The documents that share no passage with the benchmark, with their own columns."""
-    kept = find_passages(docs.withColumn("its_text", F.col(text)), benchmark, "its_text", window=window)
-    return kept.where(F.size("matches") == 0).select(*docs.columns)
+    # The columns that the search adds would replace the caller's of the same names.
+    own = {c: free_name(docs, f"own_{c}") for c in docs.columns if c in ("n_words", "matches")}
+    kept = find_passages(docs.withColumnsRenamed(own), benchmark, own.get(text, text), window=window).where(F.size("matches") == 0)
+    return kept.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])

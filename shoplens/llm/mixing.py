@@ -152,9 +152,9 @@ def mix_sources(
     plan = small_side(_splitting_tree(plan, depth, seed).withColumnRenamed("source", "its_source"))
 
     passes = F.floor(F.try_divide("target", "source_size")).cast("int")
-    extra = place(F.col(doc_id), amount) <= F.col("last")
-    copies = F.when(amount > 0, passes + extra.cast("int")).otherwise(0)
-    block = lambda i: F.floor(_fraction(F.lit(seed), F.lit("block"), F.col(doc_id), amount, i) * F.col("blocks"))
+    extra = place(F.col("d.id"), F.col("d.amount")) <= F.col("last")
+    copies = F.when(F.col("d.amount") > 0, passes + extra.cast("int")).otherwise(0)
+    block = lambda i: F.floor(_fraction(F.lit(seed), F.lit("block"), F.col("id"), F.col("amount"), i) * F.col("blocks"))
     walked = lambda i: F.aggregate(
         F.sequence(F.lit(1), F.lit(depth)) if depth else F.expr("cast(array() as array<int>)"),
         F.struct(F.lit(1).alias("node"), block(i).alias("block")),
@@ -163,15 +163,18 @@ def mix_sources(
         ).otherwise(F.struct((at["node"] * 2 + 1).alias("node"), (at["block"] - F.element_at("splits", at["node"])).alias("block"))),
         lambda at: at["node"] - (1 << depth),
     )
-    d, p = docs.alias("d"), plan.alias("p")
-    joined = d.join(p, F.col(f"d.{source}").eqNullSafe(F.col("p.its_source")), "left").withColumn("copies", copies)
+    # The caller's columns travel in one struct, so that none of their names can clash.
+    d = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.col(source).alias("from"), amount.alias("amount")).alias("d")
+    joined = d.join(plan.alias("p"), F.col("d.from").eqNullSafe(F.col("p.its_source")), "left").withColumn("copies", copies)
     shards = F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))), walked)).otherwise(F.expr("cast(array() as array<int>)"))
-    return joined.select("d.*", "source_size", "target", (amount * F.col("copies")).alias("taken"), shards.alias("shards"))
+    taken = (F.col("amount") * F.col("copies")).alias("taken")
+    mixed = joined.select("row", "source_size", "target", taken, shards.alias("shards"))
+    return mixed.select("row.*", "source_size", "target", "taken", "shards")
 
 
 def mixed_documents(mixed: DataFrame) -> DataFrame:
     """The mix itself: each row once per copy, shard after shard and in random order within them."""
-    names = [c for c in mixed.columns if c not in ("source_size", "target", "taken", "shards")]
-    copies = mixed.select(*names, F.posexplode("shards").alias("copy", "shard"))
-    order = F.xxhash64(F.col("copy"), *[F.col(n) for n in names if n in ("doc_id", "source")])
-    return copies.repartitionByRange("shard", order).sortWithinPartitions("shard", order).drop("copy")
+    names = [c for c in mixed.columns if c not in ("source_size", "target", "taken", "shards", "shard")]
+    copies = mixed.select(F.struct(*names).alias("row"), F.posexplode("shards").alias("copy", "shard"))
+    order = F.xxhash64(F.col("copy"), *[F.col(f"row.{n}") for n in names if n in ("doc_id", "source")])
+    return copies.repartitionByRange("shard", order).sortWithinPartitions("shard", order).select("row.*", "shard")

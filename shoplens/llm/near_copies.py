@@ -182,5 +182,5 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     kept = groups.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).groupBy(F.col(doc_id).alias("id"), "text_key").count()
     k, d = small_side(kept, 1_000_000).alias("k"), docs.alias("d")
     rows = d.join(k, F.col(f"d.{doc_id}").eqNullSafe(F.col("k.id")) & (F.xxhash64(F.col(f"d.{text}")) == F.col("k.text_key")))
-    once, more = rows.where("count = 1").select("d.*"), rows.where("count > 1").select("d.*")
+    once, more = rows.where("k.count = 1").select("d.*"), rows.where("k.count > 1").select("d.*")
     return once.union(more.dropDuplicates([doc_id, text]))

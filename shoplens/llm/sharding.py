@@ -77,11 +77,11 @@ def assign_shards(df: DataFrame, size: str, limit: int, keys: tuple[str, ...] =
     directory = shards.withColumn("entry", F.explode(first)).groupBy("entry").agg(
         F.collect_list(F.struct("bits", "prefix", "bytes")).alias("below")
     )
-    placed = df.withColumn("address", _address([*keys])).withColumn("entry", _prefix(base))
+    placed = df.select(F.struct("*").alias("row"), _address([*keys]).alias("address")).withColumn("entry", _prefix(base))
     placed = placed.join(small_side(directory), "entry")
     own = F.filter("below", lambda s: F.call_function("shiftright", F.col("address"), F.lit(BITS) - s["bits"]) == s["prefix"])[0]
     name = F.when(own["bits"] == 0, "").otherwise(F.lpad(F.bin(own["prefix"]), own["bits"], "0"))
-    return placed.select(*[F.col(c) for c in df.columns], name.alias("shard"), own["bytes"].alias("shard_bytes"))
+    return placed.select("row", name.alias("shard"), own["bytes"].alias("shard_bytes")).select("row.*", "shard", "shard_bytes")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -71,7 +71,7 @@ def similar_vectors(
         F.count("*").alias("copies"), F.min("id").alias("first_id"), F.first("v").alias("v")
     )
     distinct = cut(distinct)
-    lengths = [r[0] for r in distinct.select(F.size("v")).distinct().limit(1000).collect()]
+    lengths = [r[0] for r in distinct.select(F.size("v")).distinct().collect()]
     results = []
     for length in lengths:
         results.append(_links(distinct.where(F.size("v") == length), length, least_cosine, most_sampled, most_cells))

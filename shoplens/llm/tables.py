@@ -37,6 +37,14 @@ def small_side(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that the table does not use yet: ``name``, with underscores after it as needed."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def words(text: str | Column) -> Column:
     """Number of words, runs of anything but blank and tab to carriage return (0 for NULL)."""
     column = F.col(text) if isinstance(text, str) else text
