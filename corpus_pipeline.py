@@ -17,14 +17,15 @@ from shoplens.llm.mixing import mix_sources, mixed_documents
 from shoplens.llm.near_copies import drop_near_copies
 from shoplens.llm.quality import score_quality
 from shoplens.llm.sharding import assign_shards
-from shoplens.llm.tables import read, words
+from shoplens.llm.tables import free_name, read, words
 from shoplens.sources.tables import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the quality model does not reject."""
-    scored = score_quality(docs, jobs.quality_model(spark, root, docs), name="_score")
-    return scored.where(F.col("_score") >= jobs.GOOD).select(*docs.columns)
+    score = free_name(docs, "score")
+    scored = score_quality(docs, jobs.quality_model(spark, root, docs), name=score)
+    return scored.where(F.col(score) >= jobs.GOOD).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,13 +40,14 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents as often as the mix of sources takes them."""
-    return mixed_documents(mix_sources(docs.withColumn("_words", words("text")), "_words")).select(*docs.columns)
+    rows = docs.select("doc_id", "source", words("text").alias("size"), F.struct("*").alias("row"))
+    return mixed_documents(mix_sources(rows, "size")).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document with its shard."""
-    sized = docs.withColumn("_bytes", F.octet_length("text"))
-    return assign_shards(sized, "_bytes", jobs.SHARD_BYTES).drop("_bytes")
+    size = free_name(docs, "size")
+    return assign_shards(docs.withColumn(size, F.octet_length("text")), size, jobs.SHARD_BYTES).drop(size)
 
 
 STAGES = [
