@@ -24,3 +24,9 @@ def epoch_micros(ts: Column) -> Column:
     seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
     micros = F.date_format(ts, "SSSSSS").cast("bigint")
     return days * F.lit(86_400_000_000) + seconds.cast("bigint") * F.lit(1_000_000) + micros
+
+
+def from_micros(micros: Column) -> Column:
+    """The wall-clock timestamp that ``epoch_micros`` counts from 1970-01-01 00:00."""
+    seconds = (micros.cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return wall_time(dt.datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
