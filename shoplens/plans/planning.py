@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import daily_sales, order_figures, rate_limit
+from shoplens.operators import daily_sales, forecast, order_figures, rate_limit, recommend
 from shoplens.sources.tables import Tables, staging_path
 
+log = logging.getLogger(__name__)
+
 
 def order_line_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Every order's total spread over its lines to the cent."""
@@ -31,6 +36,23 @@ def trial_rate_limit(spark: SparkSession, root: str) -> DataFrame:
     return rate_limit.trial_rate_limit(Tables(spark, root).api_requests)
 
 
+def forecast_demand(spark: SparkSession, root: str, start: dt.datetime | None = None) -> DataFrame:
+    """Units that each product will sell in the next four weeks; logs the error on the last four."""
+    t = Tables(spark, root)
+    rows, errors = forecast.forecast_demand(t.products, t.order_items, t.shop_orders, start)
+    log.info("squared error on the last four weeks: %(forecast).0f, eight-week mean %(eight_week_mean).0f", errors)
+    return rows
+
+
+def recommend_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The products each customer is likeliest to order next; logs how held-out orders were met."""
+    t = Tables(spark, root)
+    rows, shares = recommend.recommend_products(t.shop_orders, t.order_items, t.products, n)
+    if shares:
+        log.info("customers offered part of their latest order: %(offered).3f, by most buyers %(most_buyers).3f", shares)
+    return rows
+
+
 ORDER_LINE_REVENUE_SQL = """
 WITH l AS (
   SELECT o.id AS order_id, i.id AS line_id, o.user_id, o.created_at AS ordered_at, i.product_id, p.category_id, i.quantity,
