@@ -32,7 +32,7 @@ MASKED_JSON = {"api_requests": ("body", "upstream_reply")}
 MASKED_KEYS = frozenset({c for columns in MASKED.values() for c in columns} | {"given_name", "family_name", "sub"})
 
 # An email address within other text.
-ADDRESS_IN_TEXT = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+ADDRESS_IN_TEXT = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 
 _AROUND = re.compile(r"([\s\x00]*)(.*?)([\s\x00]*)", re.ASCII | re.DOTALL)
 _STRICT_EMAIL = re.compile(EMAIL_PATTERN)
@@ -117,4 +117,4 @@ def addresses(table: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, address): the email addresses in the text columns of a table, in lower case."""
     texts = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in columns]))
     found = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(ADDRESS_IN_TEXT), F.lit(0))).alias("address")
-    return table.select(texts.alias("t")).select("t.*").select("column_name", found)
+    return table.select(texts.alias("t")).select("t.*").filter(F.contains("text", F.lit("@"))).select("column_name", found)
