@@ -2,7 +2,8 @@
 
 The log arrives as Parquet files in a folder, in arrival (logged_at) order. The stream:
 
-* reads new files with the declared schema (``maxFilesPerTrigger`` bounds a micro-batch);
+* reads new files with the declared schema. ``max_files_per_trigger`` bounds a micro-batch; with None
+  all that has arrived is one, so the fixed cost of a micro-batch is not paid for every file;
 * drops replayed requests with a streaming ``dropDuplicates(["request_id"])`` and no
   watermark, so a replay is recognised however late it arrives; the seen ids live in the
   state store (use the RocksDB provider for very large logs);
@@ -37,9 +38,12 @@ COMMAND_SCHEMA = T.StructType([
 ])
 
 
-def request_files(spark: SparkSession, feed_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def request_files(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The request log folder as a stream, copies of requests included."""
-    return spark.readStream.schema(TABLES["api_requests"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(feed_dir)
+    stream = spark.readStream.schema(TABLES["api_requests"])
+    if max_files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(feed_dir)
 
 
 def _write_batch(out_dir: str):
@@ -54,7 +58,7 @@ def _write_batch(out_dir: str):
 
 
 def run_request_ingest(
-    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = 1
 ) -> None:
     """Process every file available now, in micro-batches, then stop."""
     query = (

@@ -158,11 +158,16 @@ def emptied_carts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_settlement(
     spark: SparkSession, feed_dir: str, tables: dict[str, DataFrame], out_dir: str, checkpoint: str,
-    secret: str = TEST_WEBHOOK_SECRET, max_files_per_trigger: int = 1, include_verifies: bool = False,
+    secret: str = TEST_WEBHOOK_SECRET, max_files_per_trigger: int | None = 1, include_verifies: bool = False,
+    static: dict[str, DataFrame] | None = None,
 ) -> None:
-    """Settle every webhook (and, with ``include_verifies``, browser verify call) available now, then stop."""
+    """Settle every webhook (and, with ``include_verifies``, browser verify call) available now, then stop.
+
+    With ``max_files_per_trigger`` None all that has arrived is one micro-batch. ``static`` may pass
+    the ``static_inputs`` of the same tables, which several runs can share.
+    """
     payments, orders, cart, products = (tables[k] for k in ("payments", "shop_orders", "cart", "products"))
-    static = static_inputs(payments, cart, products, tables.get("order_items"))
+    static = static or static_inputs(payments, cart, products, tables.get("order_items"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         settle_batch(batch, batch_id, payments, orders, products, out_dir, static["lines"])

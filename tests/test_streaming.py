@@ -42,6 +42,30 @@ def test_request_ingest_stream_restarts(spark, sf_small):
     assert request_ingest.ingested(spark, out).count() == want.count()
 
 
+def _batches(out, table):
+    return len([d for d in os.listdir(os.path.join(out, table)) if d.startswith("batch_id=")])
+
+
+def test_an_arrival_of_many_files_is_one_micro_batch(spark, sf_tiny):
+    run = tempfile.mkdtemp(prefix="run-files-")
+    feed = os.path.join(run, "feed")
+    t = Tables(spark, sf_tiny)
+    t.api_requests.repartition(7).write.parquet(os.path.join(feed, "arrival-0000"))
+    out, ckpt = os.path.join(run, "ingest"), os.path.join(run, "ckpt")
+    request_ingest.run_request_ingest(spark, os.path.join(feed, "*"), out, ckpt, max_files_per_trigger=None)
+    assert _batches(out, "commands") == 1
+    assert sorted(request_ingest.ingested(spark, out).collect()) == sorted(typed_commands(t.api_requests).collect())
+
+    tables = {"payments": t.payments, "shop_orders": t.shop_orders, "cart": t.cart, "products": t.products}
+    out = os.path.join(run, "settle")
+    static = settlement.static_inputs(t.payments, t.cart, t.products)
+    settlement.run_settlement(spark, os.path.join(feed, "*"), tables, out, ckpt, max_files_per_trigger=None, static=static)
+    assert _batches(out, "settlements") == 1
+    p = M.load_pandas(sf_tiny)
+    want = M.settle_webhooks(p["api_requests"], p["payments"], p["cart"], p["products"])
+    assert {r.reference for r in settlement.settlements(spark, out).collect()} == set(want)
+
+
 def test_settlement_stream_matches_sequential_model(spark, sf_small):
     run = tempfile.mkdtemp(prefix="run-settle-")
     feed, out, ckpt = (os.path.join(run, d) for d in ("feed", "out", "ckpt"))
