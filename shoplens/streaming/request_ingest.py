@@ -48,7 +48,7 @@ def request_files(spark: SparkSession, feed_dir: str, max_files_per_trigger: int
 
 def _write_batch(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = classify(batch).select(*COMMAND_COLUMNS, "body").persist()
+        rows = batch.persist()
         try:
             batches.write_batch(rows.filter(F.col("body_ok")), out_dir, "commands", batch_id)
             batches.write_batch(rows.filter(~F.col("body_ok")), out_dir, "quarantine", batch_id)
@@ -60,9 +60,13 @@ def _write_batch(out_dir: str):
 def run_request_ingest(
     spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = 1
 ) -> None:
-    """Process every file available now, in micro-batches, then stop."""
+    """Process every file available now, in micro-batches, then stop.
+
+    Requests are classified before copies are dropped, so only what is written is shuffled.
+    """
     query = (
-        request_files(spark, feed_dir, max_files_per_trigger).dropDuplicates(["request_id"])
+        classify(request_files(spark, feed_dir, max_files_per_trigger)).select(*COMMAND_COLUMNS, "body")
+        .dropDuplicates(["request_id"])
         .writeStream.foreachBatch(_write_batch(out_dir))
         .option("checkpointLocation", os.path.join(checkpoint, "request_ingest"))
         .trigger(availableNow=True)
