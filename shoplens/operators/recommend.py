@@ -43,37 +43,56 @@ def _taste_groups(bought: DataFrame) -> DataFrame:
     return users.join(grouped.select(F.col("id").alias("user"), "taste"), "user").select("user_id", "taste")
 
 
-def _ranked_products(bought: DataFrame, tastes: DataFrame, active: DataFrame, weights: tuple[float, ...]) -> DataFrame:
-    """Every active product's ``place`` in the list of each taste and weight."""
-    sizes = tastes.groupBy("taste").agg(F.count(F.lit(1)).alias("members"))
-    buyers = bought.join(tastes, "user_id").groupBy("taste", "product_id").agg(F.count(F.lit(1)).alias("own"))
-    everyone = tastes.agg(F.count(F.lit(1)).alias("everyone"))
-    total = buyers.groupBy("product_id").agg(F.sum("own").alias("buyers"))
-    # At most GROUPS rows, so each product gets one row per taste.
-    lists = active.join(total, "product_id", "left").join(F.broadcast(sizes.join(everyone)))
-    lists = lists.join(buyers, ["taste", "product_id"], "left")
-    lists = lists.withColumn("weight", F.explode(F.array(*[F.lit(w) for w in weights])))
-    own, share = F.coalesce("own", F.lit(0)), F.coalesce("buyers", F.lit(0)) / F.col("everyone")
-    scored = lists.select("taste", "weight", "product_id", ((own + F.col("weight") * share) / (F.col("members") + F.col("weight"))).alias("score"))
-    return rank_rows(scored, [F.desc("score"), F.asc("product_id")], ["taste", "weight"], name="place")
-
-
-def _offers(bought: DataFrame, active: DataFrame, n: int, weights: tuple[float, ...]) -> DataFrame:
-    """The first ``n`` products of their list that each customer has not bought, per weight.
-
-    Somebody who owns b products finds them within the first n + b places, so no more are looked at.
+def _ranked_products(bought: DataFrame, tastes: DataFrame, active: DataFrame, weights: tuple[float, ...], most: int) -> DataFrame:
+    """The first ``most`` active products in the list of each taste and weight, with their ``place``."""
+    sizes = {r["taste"]: r["count"] for r in tastes.groupBy("taste").count().collect()}  # at most GROUPS
+    everyone = sum(sizes.values())
+    own = [F.count_if(F.col("taste") == taste).alias(f"own{taste}") for taste in sizes]
+    buyers = bought.join(tastes, "user_id").groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"), *own)
+    buyers = materialize(active.join(buyers, "product_id", "left").na.fill(0), "buyers")
+    share = F.col("buyers") / F.lit(everyone)
+    lists = [
+        F.struct(
+            F.lit(taste).alias("taste"), F.lit(w).alias("weight"),
+            ((F.col(f"own{taste}") + F.lit(w) * share) / (F.lit(members) + F.lit(w))).alias("score"),
+        )
+        for taste, members in sizes.items() for w in weights
+    ]
+    scored = buyers.select("product_id", F.inline(F.array(*lists)))
+    # Few scores differ, so counting them finds how low a list must go before any product is ordered.
+    counts = scored.groupBy("taste", "weight", "score").count()
+    above = Window.partitionBy("taste", "weight").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("above", F.coalesce(F.sum("count").over(above), F.lit(0))).filter(F.col("above") < most)
+    lowest = counts.groupBy("taste", "weight").agg(F.min("score").alias("lowest"))
+    high = scored.join(F.broadcast(lowest), ["taste", "weight"]).filter(F.col("score") >= F.col("lowest")).drop("lowest")
+    ranked = rank_rows(high, [F.desc("score"), F.asc("product_id")], ["taste", "weight"], name="place")
+    return materialize(ranked.filter(F.col("place") <= most), "lists")
+
+
+def _offered_places(bought: DataFrame, active: DataFrame, n: int, weights: tuple[float, ...]) -> tuple[DataFrame, DataFrame]:
+    """Per customer and weight, the ``places`` of the first ``n`` products of their list that they have
+    not bought, and ``met``, whether one of them is a purchase that was ``left_out``; and the lists.
+
+    Somebody who owns b products finds them within the first n + b places, so no list goes further.
+    A customer's purchases are looked up in the lists and gathered once; what is offered stays with them.
     """
+    known = bought.filter(~F.col("left_out"))
     own_lists = weights != (EVERYBODY,)
-    tastes = _taste_groups(bought) if own_lists else bought.select("user_id", F.lit(0).alias("taste")).distinct()
+    tastes = _taste_groups(known) if own_lists else known.select("user_id", F.lit(0).alias("taste")).distinct()
     tastes = materialize(tastes, "taste-groups")
-    lists = _ranked_products(bought, tastes, active, weights)
-    owned = bought.groupBy("user_id").agg(F.count(F.lit(1)).cast("bigint").alias("owned"))
-    places = tastes.join(owned, "user_id").select("user_id", "taste", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("owned") + n)).alias("place"))
-    offered = places.join(lists, ["taste", "place"]).join(bought, ["user_id", "product_id"], "left_anti")
-    first = Window.partitionBy("user_id", "weight").orderBy("place")
-    return offered.withColumn("position", F.row_number().over(first)).filter(F.col("position") <= n).select(
-        "user_id", "weight", "position", "product_id", "score"
-    )
+    most = known.groupBy("user_id").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0] + n
+    lists = _ranked_products(known, tastes, active, weights, most)
+    found = bought.join(tastes, "user_id").join(lists.drop("score"), ["taste", "product_id"], "left")
+    place = F.when(F.col("place").isNotNull(), F.struct("weight", "place"))
+    customers = found.groupBy("user_id").agg(
+        F.first("taste").alias("taste"), F.collect_list(F.when(~F.col("left_out"), place)).alias("owned"),
+        F.collect_list(F.when(F.col("left_out"), place)).alias("later"),
+    ).withColumn("weight", F.explode(F.array(*[F.lit(w) for w in weights])))
+    under = lambda column: F.transform(F.filter(column, lambda x: x["weight"] == F.col("weight")), lambda x: x["place"])
+    customers = customers.withColumn("owned", under("owned"))
+    free = F.array_except(F.sequence(F.lit(1).cast("bigint"), F.size("owned").cast("bigint") + n), F.col("owned"))
+    customers = customers.withColumn("places", F.slice(free, 1, n))
+    return customers.select("user_id", "taste", "weight", "places", F.arrays_overlap("places", under("later")).alias("met")), lists
 
 
 def held_out_shares(purchases: DataFrame, active: DataFrame, n: int) -> dict[float, float]:
@@ -87,9 +106,8 @@ def held_out_shares(purchases: DataFrame, active: DataFrame, n: int) -> dict[flo
     customers = latest.count()
     if not customers:
         return {}
-    offers = _offers(marked.filter(~F.col("left_out")).drop("left_out"), active, n, WEIGHTS)
-    hits = offers.join(marked.filter("left_out"), ["user_id", "product_id"]).select("weight", "user_id").distinct()
-    found = {r["weight"]: r["count"] for r in hits.groupBy("weight").count().collect()}
+    offers, _ = _offered_places(marked, active, n, WEIGHTS)
+    found = {r["weight"]: r["count"] for r in offers.filter("met").groupBy("weight").count().collect()}
     return {w: found.get(w, 0) / customers for w in WEIGHTS}
 
 
@@ -111,6 +129,9 @@ def recommend_products(
     active = known.filter("active").select("product_id")
     shares = held_out_shares(purchases, active, n)
     weight = max(WEIGHTS, key=lambda w: shares[w] * (CLEARLY if w == EVERYBODY else 1)) if shares else WEIGHTS[0]
-    offers = _offers(purchases.select("user_id", "product_id").distinct(), active, n, (weight,))
+    bought = purchases.select("user_id", "product_id").distinct().withColumn("left_out", F.lit(False))
+    offers, lists = _offered_places(bought, active, n, (weight,))
+    offers = offers.select("user_id", "taste", "weight", F.posexplode("places").alias("before", "place"))
+    offers = offers.join(lists, ["taste", "weight", "place"]).withColumn("position", F.col("before") + 1)
     report = {"offered": shares[weight], "most_buyers": shares[EVERYBODY]} if shares else {}
     return offers.select("user_id", "position", "product_id", "score"), report

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from shoplens.operators.forecast import first_midnight_after, forecast_demand
-from shoplens.operators.recommend import recommend_products
+from shoplens.operators.recommend import _ranked_products, recommend_products
 from shoplens.sources.tables import Tables
 
 T0 = dt.datetime(2024, 1, 1, 12)
@@ -79,3 +79,21 @@ def test_fewer_offers_only_where_no_more_products_exist(spark):
     offers, _ = recommend_products(*reversed(shop(spark, orders, lines, [(p, 1, "active") for p in (1, 2, 3, 4)])))
     got = {u: {r.product_id for r in offers.collect() if r.user_id == u} for u in (1, 2)}
     assert got == {1: {3, 4}, 2: {1, 2, 4}}
+
+
+def test_product_lists_end_where_nobody_looks_further(spark):
+    pairs = [(user, product) for user in range(12) for product in range(user % 5, 40, 1 + user)]
+    taste = {user: user % 2 for user in range(12)}
+    bought = spark.createDataFrame(pairs, "user_id bigint, product_id bigint")
+    tastes = spark.createDataFrame(list(taste.items()), "user_id bigint, taste int")
+    lists = _ranked_products(bought, tastes, spark.range(100).withColumnRenamed("id", "product_id"), (10.0, 1e9), 7)
+
+    def best(group, weight):
+        own = lambda p: sum(q == p and taste[u] == group for u, q in pairs)
+        share = lambda p: sum(q == p for _, q in pairs) / 12
+        return sorted(range(100), key=lambda p: (-(own(p) + weight * share(p)) / (6 + weight), p))[:7]
+
+    got = {}
+    for r in sorted(lists.collect(), key=lambda r: r.place):
+        got.setdefault((r.taste, r.weight), []).append(r.product_id)
+    assert got == {(group, weight): best(group, weight) for group in (0, 1) for weight in (10.0, 1e9)}
