@@ -200,19 +200,21 @@ def _join_classes(texts: DataFrame, seed: ClassModel, transitions: np.ndarray, c
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How often each word stands between the same two classes."""
         for batch in batches:
+            parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint16))]
             for _, words, at in tokens(batch.column(0)):
                 place, found = seed.look_up(words)
                 own = np.where(found, seed.classes[place], classes) if len(seed.words) else np.full(len(words), classes)
                 after = last_class(own[::-1], classes, len(own) - at[::-1])[::-1]
-                around = (last_class(own, classes, at) * wide + after)[~found]
-                word = words[~found].view(np.int64)
-                order = np.lexsort([around, word])
-                word, around = word[order], around[order]
-                new = np.ones(len(word), bool)
-                new[1:] = (word[1:] != word[:-1]) | (around[1:] != around[:-1])
-                first = np.flatnonzero(new)
-                n = np.diff(np.append(first, len(word)))
-                yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(around[first], pa.int32()), pa.array(n, pa.int64())], ["word", "around", "n"])
+                around = last_class(own, classes, at) * wide + after
+                parts.append((words[~found].view(np.int64), around[~found].astype(np.uint16)))
+            word, around = (np.concatenate(x) for x in zip(*parts))
+            order = np.lexsort([around, word])
+            word, around = word[order], around[order]
+            new = np.ones(len(word), bool)
+            new[1:] = (word[1:] != word[:-1]) | (around[1:] != around[:-1])
+            first = np.flatnonzero(new)
+            n = np.diff(np.append(first, len(word)))
+            yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(around[first], pa.int32()), pa.array(n, pa.int64())], ["word", "around", "n"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The class under which a word and what surrounds it are likeliest."""
@@ -226,7 +228,8 @@ def _join_classes(texts: DataFrame, seed: ClassModel, transitions: np.ndarray, c
             gain[:, sizes == 0] = -np.inf
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(total.astype(np.int64)), pa.array(gain.argmax(1), pa.int32())], ["word", "n", "class"])
 
-    seen = texts.mapInArrow(surround, "word bigint, around int, n bigint").groupBy("word", "around").agg(F.sum("n").alias("n"))
+    # Dealt by word alone, the rows serve both groupings and are shuffled once.
+    seen = texts.mapInArrow(surround, "word bigint, around int, n bigint").repartition("word").groupBy("word", "around").agg(F.sum("n").alias("n"))
     return seen.groupBy("word").agg(F.collect_list(F.struct("around", "n")).alias("seen")).mapInArrow(choose, "word bigint, n bigint, class int")
 
 

@@ -175,6 +175,16 @@ def test_line_copies_equal_brute_force(spark):
     assert cleaned == {i: None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in wanted) for i, t in rows}
 
 
+def test_surroundings_of_words_are_shuffled_once(spark):
+    texts = spark.createDataFrame([("a b a c a",), ("b a d a",)], "text string")
+    word = next(class_model.tokens(pa.array(["a"])))[1][:1]
+    seed = class_model.ClassModel(word, np.array([5]), np.array([0]), np.zeros((0, 0)), np.zeros(0), 0, 0)
+    joined = class_model._join_classes(texts, seed, np.zeros((3, 2)), 2)
+    assert sorted(r.n for r in joined.collect()) == [1, 1, 2, 2]  # c, d, b and the ends
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_the_class_model_beats_word_frequencies_and_sums_to_one(spark):
     rng = random.Random(7)
     texts = [" ".join(f"{'ab'[i % 2]}{min(int(rng.expovariate(0.1)), 60)}" for _ in range(60)) for i in range(300)]
